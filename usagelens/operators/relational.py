@@ -80,3 +80,37 @@ def snapshot_rows(df: DataFrame, as_of_dates: Sequence[dt.date | str], days: int
         return inside & (value <= s) if bounded else inside
 
     return df.where(cond).withColumn("as_of", F.explode(F.filter(candidates, holds)))
+
+
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add consecutive 1-based positions in a total order.
+
+    A global ``row_number()`` window would pull every row into one task.
+    Instead the rows are range-sorted across tasks and tagged with Spark's
+    monotonically increasing id (task index in the high bits, row index in
+    the low 33 bits), the tagged rows are written to the working folder so
+    the ids stay fixed, and each task's offset is the running count of the
+    tasks before it. The offsets table has one row per sort task, a bound
+    set by the shuffle partition count, so broadcasting it is safe.
+    ``order`` must be a total order (end with a unique key).
+    """
+    from usagelens.sinks.tables import keep
+
+    tagged = keep(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "positioned")
+    task = F.shiftright(F.col("_mid"), 33)
+    sizes = tagged.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    joined = tagged.join(F.broadcast(offsets), task == F.col("_task"))
+    local = F.col("_mid") - F.shiftleft(F.col("_task"), 33)
+    return joined.withColumn(name, F.col("_offset") + local + F.lit(1)).drop("_mid", "_task", "_offset")
+
+
+def top_k(df: DataFrame, k: int, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of a total order with ranks 1..k.
+
+    ``orderBy().limit(k)`` plans as a per-task top-k merged on one task, so
+    at most ``k`` rows per task move; the rank window then sees ``k`` rows.
+    """
+    head = df.orderBy(*order).limit(k)
+    return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

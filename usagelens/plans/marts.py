@@ -21,7 +21,7 @@ DEFAULT_AS_OF = "2025-01-01"
 class Marts:
     """Builds each table once, on first use, from one set of sources.
 
-    With ``materialize`` the resolved events and the daily mart are written
+    With ``materialize`` the staged and resolved events and the daily mart are written
     to the shared working folder and read back, the way the daily run
     publishes them: every later mart then starts from Parquet instead of
     re-running deduplication over the raw events.
@@ -37,7 +37,8 @@ class Marts:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return stage_events(self.sources.events)
+        staged = stage_events(self.sources.events)
+        return keep(staged, "staged-events") if self.materialize else staged
 
     @cached_property
     def resolved(self) -> DataFrame:
