@@ -1,0 +1,44 @@
+"""Incremental rebuild of the daily mart for the days new event versions touch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from usagelens.functions.columns import day_key, utc_date
+from usagelens.operators.activity import org_daily_activity
+from usagelens.operators.staging import drop_flagged, resolve_orgs, stage_events
+
+
+def touched_days(events: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Day keys whose daily rows new versions can change.
+
+    For every event id with a new version, the days of all its clean
+    versions, old and new: the kept version can only move between them,
+    so this covers the day an event leaves as well as the day it joins.
+    """
+    ids = new_rows.select("uuid").distinct()
+    versions = drop_flagged(events).join(ids, "uuid", "left_semi")
+    return versions.select(day_key(utc_date(F.col("timestamp"))).alias("_day")).distinct()
+
+
+def staged_for_days(events: DataFrame, days: DataFrame) -> DataFrame:
+    """Staged events of the given days, deduplicated against full history.
+
+    Any event whose kept version falls on one of the days has a clean
+    version there, so restaging exactly those ids is enough. ``days`` has
+    one row per calendar day, a proven small bound, and is broadcast.
+    """
+    clean_days = drop_flagged(events).select(
+        "uuid", day_key(utc_date(F.col("timestamp"))).alias("_day"))
+    ids = clean_days.join(F.broadcast(days), "_day", "left_semi").select("uuid").distinct()
+    staged = stage_events(events.join(ids, "uuid", "left_semi"))
+    keyed = staged.withColumn("_day", day_key(F.col("activity_date")))
+    return keyed.join(F.broadcast(days), "_day", "left_semi").drop("_day")
+
+
+def daily_rows_for_days(events: DataFrame, days: DataFrame, users: DataFrame,
+                        organizations: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The daily mart restricted to ``days``, equal to those days of a rebuild."""
+    resolved = resolve_orgs(staged_for_days(events, days), users)
+    return org_daily_activity(resolved, organizations, accounts)

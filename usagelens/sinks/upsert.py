@@ -42,14 +42,16 @@ def upsert_by_key(existing: DataFrame, updates: DataFrame, keys: Sequence[str])
 
 
 def merge_into(table: VersionedTable, updates: DataFrame, keys: Sequence[str],
-               note: str | None = None) -> DataFrame:
+               note: str | None = None, verify_keys: bool = True) -> DataFrame:
     """Merge updates into a versioned table as its next version.
 
     The merge reads the current version and writes a new one, so it never
     overwrites what it reads. An empty table just takes the updates.
-    Rerunning the same merge gives the same rows.
+    Rerunning the same merge gives the same rows. ``verify_keys=False`` skips
+    the duplicate check for updates grouped by the key, unique by construction.
     """
-    check_unique_keys(updates, keys)
+    if verify_keys:
+        check_unique_keys(updates, keys)
     merged = upsert_by_key(table.read(), updates, keys) if table.exists() else updates
     table.write(merged, note=note or "merge")
     return table.read()
