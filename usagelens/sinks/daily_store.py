@@ -57,6 +57,10 @@ class DailyPartitionStore:
         marks = [c.watermark for c in self.commits() if c.watermark is not None]
         return max(marks) if marks else None
 
+    def has_run(self, prefix: str) -> bool:
+        """Whether a committed run name starts with ``prefix``."""
+        return any(c.run.startswith(prefix) for c in self.commits())
+
     def current_days(self) -> dict[int, str]:
         """Day key -> run serving it."""
         served: dict[int, str] = {}
@@ -87,7 +91,7 @@ class DailyPartitionStore:
         keyed = rows.withColumn("day", day_key(F.col(self.date_column)))
         order = ["day", *cluster_by]
         (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-         .write.mode("overwrite").partitionBy("day").parquet(f"{self.data_path}/run={run}"))
+         .write.partitionBy("day").parquet(f"{self.data_path}/run={run}"))
         log = self.commits()
         seq = (log[-1].seq + 1) if log else 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
