@@ -104,3 +104,33 @@ def customer_ai_adoption(resolved: DataFrame, daily: DataFrame, accounts: DataFr
     snap = ai_adoption_snapshots(resolved, daily, accounts, [as_of], days, bounded, scoring)
     stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
     return snap.select(*ADOPTION_COLUMNS, stamp.alias("_loaded_at"))
+
+
+def measured_ai_engagement(resolved: DataFrame, daily: DataFrame, accounts: DataFrame,
+                           as_of: dt.date | str, days: int = 30,
+                           scoring: AdoptionScoring = DEFAULT_ADOPTION) -> DataFrame:
+    """AI adoption with a measured engagement term instead of the fixed 85.
+
+    Engagement is the share of the organization's active actors in the
+    window who used an AI feature there, in percent, half up to 2 places
+    (100 when every active actor used AI). Weights and tiers are those of
+    the standard score, which is kept alongside for comparison.
+    """
+    from usagelens.functions.columns import decimal_ratio_half_up
+
+    keys = ["as_of", "org_id"]
+    standard = ai_adoption_snapshots(resolved, daily, accounts, [as_of], days, False, scoring)
+    actors = (snapshot_rows(resolved.where(F.col("distinct_id").isNotNull()), [as_of], days)
+              .groupBy(*keys).agg(F.count_distinct("distinct_id").alias("active_users")))
+    out = standard.join(actors, keys, "left")
+    share = decimal_ratio_half_up(F.col("unique_ai_users"), F.col("active_users"), 2, scale=100)
+    pct = F.col("ai_tickets_pct").cast("decimal(10,2)")
+    raw = scoring.raw_score(pct, F.col("distinct_ai_features"), share)
+    return out.select(
+        "org_id", "org_name", "arr", "ai_tickets_pct", "distinct_ai_features", "unique_ai_users",
+        F.coalesce(F.col("active_users"), F.lit(0)).alias("active_users"),
+        share.cast("double").alias("ai_user_share"),
+        F.col("effective_adoption_score").alias("fixed_engagement_score"),
+        F.col("adoption_tier").alias("fixed_engagement_tier"),
+        scoring.score(raw).cast("double").alias("measured_adoption_score"),
+        scoring.tier(raw).alias("measured_adoption_tier"))

@@ -320,3 +320,22 @@ def data_quality_report(spark: SparkSession, location: str, as_of: Day = DEFAULT
     """Every declared check with its failure count, over tables built at as_of."""
     marts = Marts(spark, location, as_of=as_of, materialize=True)
     return quality.quality_report(quality_tables(marts), quality.declared_suite(as_of), as_of)
+
+
+def customer_health_with_support_and_renewal(spark: SparkSession, location: str,
+                                             as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """Customer health with measured support experience and renewal timing."""
+    from usagelens.operators.readiness import health_with_support_and_renewal
+
+    marts = Marts(spark, location, as_of=as_of)
+    return health_with_support_and_renewal(marts.daily, marts.resolved, marts.sources.users,
+                                           marts.sources.organizations, as_of)
+
+
+def measured_ai_engagement_score(spark: SparkSession, location: str,
+                                 as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """AI adoption scored with the measured share of actors using AI."""
+    from usagelens.operators.adoption import measured_ai_engagement
+
+    marts = Marts(spark, location, as_of=as_of)
+    return measured_ai_engagement(marts.resolved, marts.daily, marts.sources.accounts, as_of)

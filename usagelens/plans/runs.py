@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.functions.columns import day_key
 from usagelens.operators import quality
 from usagelens.operators.activity import USAGE_COLUMNS, org_daily_activity
 from usagelens.operators.adoption import customer_ai_adoption
@@ -121,11 +120,7 @@ def rebuild_daily(store: DailyPartitionStore, events: DataFrame, sources: Source
     """Replace every day of the table with a full rebuild."""
     resolved = resolve_orgs(stage_events(events), sources.users)
     daily = org_daily_activity(resolved, sources.organizations, sources.accounts)
-    written = VersionedTable(events.sparkSession, fresh_dir(events.sparkSession, "daily-rebuild"))
-    rows = replace_table(written, daily)
-    day_list = [r._day for r in rows.select(day_key(F.col("activity_date")).alias("_day"))
-                .distinct().collect()]
-    return store.write_days(rows, day_list, full=True, watermark=watermark)
+    return store.write_days(daily, None, full=True, watermark=watermark)
 
 
 def daily_activity_incremental_refresh(spark: SparkSession, location: str,

@@ -79,19 +79,33 @@ class DailyPartitionStore:
         data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
         return data.join(F.broadcast(live), ["run", "day"]).drop("run", "day")
 
-    def write_days(self, rows: DataFrame, days: Iterable[int], full: bool = False,
+    def written_days(self, run: str) -> list[int]:
+        """Day keys present in a run folder, from its file paths (no scan)."""
+        files = self.spark.read.parquet(f"{self.data_path}/run={run}").inputFiles()
+        found = set()
+        for path in files:
+            for part in path.split("/"):
+                if part.startswith("day="):
+                    found.add(int(part[4:]))
+        return sorted(found)
+
+    def write_days(self, rows: DataFrame, days: Iterable[int] | None, full: bool = False,
                    watermark: dt.datetime | None = None, run: str | None = None,
                    cluster_by: tuple[str, ...] = ("org_id",)) -> str:
         """Write the rows of ``days`` (all of them, even those left empty) and commit.
 
-        The commit's day list has one entry per calendar day, so it stays
-        small however large the days are.
+        With ``days=None`` (a full rebuild) the committed days are those the
+        run wrote, read from its partition folders. The commit's day list has
+        one entry per calendar day, so it stays small however large the days
+        are.
         """
         run = run or f"r{uuid.uuid4().hex[:12]}"
         keyed = rows.withColumn("day", day_key(F.col(self.date_column)))
         order = ["day", *cluster_by]
         (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
          .write.partitionBy("day").parquet(f"{self.data_path}/run={run}"))
+        if days is None:
+            days = self.written_days(run)
         log = self.commits()
         seq = (log[-1].seq + 1) if log else 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
