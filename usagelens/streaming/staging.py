@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from usagelens.functions.columns import DEFAULT_RULES, CategoryRules
 from usagelens.operators.relational import latest_by_key
 from usagelens.operators.staging import classify, drop_flagged, latest_versions, version_order
 from usagelens.sinks.batch_log import BatchLog
 from usagelens.sinks.tables import VersionedTable
+from usagelens.sources.schemas import EVENTS_SCHEMA
+
+# Columns of a landed version: those staging orders and keeps.
+VERSION_SCHEMA = T.StructType([EVENTS_SCHEMA[c] for c in
+                               ("uuid", "event", "distinct_id", "timestamp", "_airbyte_extracted_at")])
 
 
 class StagingStream:
@@ -28,23 +34,20 @@ class StagingStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.rules = rules
-        self._schema = None
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def log(self, schema=None) -> BatchLog:
-        return BatchLog(self.spark, f"{self.root}/versions", schema or self._schema)
+    def log(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/versions", VERSION_SCHEMA)
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         best = latest_versions(drop_flagged(batch))
-        self._schema = best.schema
-        self.log(best.schema).append(best, batch_id)
+        self.log().append(best.select(*VERSION_SCHEMA.fieldNames()), batch_id)
 
     def run(self, stream: DataFrame) -> None:
         """Consume everything available, then stop (restartable from the checkpoint)."""
-        self._schema = latest_versions(drop_flagged(stream)).schema
         query = (stream.writeStream.foreachBatch(self._absorb)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
