@@ -67,7 +67,8 @@ def test_exact_half_up_ratio(spark):
 
 @pytest.mark.parametrize("event,category", [
     ("billing:paid", "AI Features"), ("email:sent", "AI Features"), ("issue:ai_summary", "Issue Management"),
-    ("openai:call", "Other"), ("AI_assist:open", "Other"), ("Issue:Click", "Other"),
+    ("openai:call", "AI Features"), ("openai", "Other"), ("AI_assist:open", "Other"),
+    ("Issue:Click", "Other"),
     (" issue:click", "Other"), ("xai", "Other"), ("ai\n", "AI Features"), (None, "Other"),
 ])
 def test_classification(spark, event, category):
