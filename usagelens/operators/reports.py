@@ -309,10 +309,15 @@ def new_active_orgs_by_week(daily: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("_paying"), F.lit(False))).alias("new_paying_orgs"))
 
 
+def date_range(daily: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Daily rows from ``start`` through ``end``; literal bounds prune day partitions."""
+    return daily.where((F.col("activity_date") >= F.lit(as_date(start)))
+                       & (F.col("activity_date") <= F.lit(as_date(end))))
+
+
 def daily_mart_slice(daily: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Daily rows of a date range in published order, with their position."""
-    rows = daily.where((F.col("activity_date") >= F.lit(as_date(start)))
-                       & (F.col("activity_date") <= F.lit(as_date(end))))
+    rows = date_range(daily, start, end)
     positioned = with_position(
         rows.select("org_id", "activity_date", "total_event_count", "unique_user_count",
                     "top_event_type"),
