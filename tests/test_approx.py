@@ -24,7 +24,10 @@ def _rel(a, b):
 def test_daily_unique_users(spark, location):
     approx = reports.approx_daily_unique_users(spark, location)
     exact = Marts(spark, location).daily.select("org_id", "activity_date", "unique_user_count")
-    rows = approx.join(exact, ["org_id", "activity_date"], "full").collect()
+    on = approx["org_id"].eqNullSafe(exact["org_id"]) & approx["activity_date"].eqNullSafe(
+        exact["activity_date"])
+    rows = approx.join(exact, on, "full").collect()
+    assert len(rows) == exact.count() == approx.count()
     errors = [_rel(r.approx_users, r.unique_user_count) for r in rows]
     assert all(e <= 0.10 for e in errors)
     assert sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
