@@ -109,8 +109,9 @@ def refresh_daily(store: DailyPartitionStore, events: DataFrame, new_rows: DataF
     the commit, so days whose events all moved away or were flagged end up
     empty rather than stale.
     """
-    days = touched_days(events, new_rows)
-    day_list = [r._day for r in days.collect()]
+    spark = events.sparkSession
+    day_list = [r._day for r in touched_days(events, new_rows).collect()]
+    days = spark.createDataFrame([(d,) for d in day_list], "_day int")
     rows = daily_rows_for_days(events, days, sources.users, sources.organizations, sources.accounts)
     return store.write_days(rows, day_list, watermark=watermark, run=run)
 

@@ -4,8 +4,8 @@ Each run writes the days it rebuilt under its own folder
 (``data/run=<id>/day=<key>``) and then appends one commit naming those days,
 emptied ones included. A day is served by the newest commit that names it,
 or that rebuilt everything; a run folder without a commit is never read.
-Readers join the data with that (run, day) map on partition columns, so
-dynamic partition pruning skips every superseded folder. Nothing is
+Readers list only the folders of the serving (run, day) pairs, so the cost of
+a read grows with the number of days, not with the number of refreshes. Nothing is
 deleted or overwritten, a stopped run loses nothing, and a rerun of the
 same refresh gives the same table.
 """
@@ -16,17 +16,19 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelens.functions.columns import day_key
-from usagelens.sinks.tables import append_json_log, read_json_log
+from usagelens.sinks.tables import append_json_log, clustered, read_json_log
 
 DAY_COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("run", T.StringType()),
     T.StructField("days", T.ArrayType(T.IntegerType())),
+    T.StructField("written", T.ArrayType(T.IntegerType())),
     T.StructField("full", T.BooleanType()),
     T.StructField("watermark", T.TimestampType()),
     T.StructField("committed_at", T.TimestampType()),
@@ -61,27 +63,38 @@ class DailyPartitionStore:
         """Whether a committed run name starts with ``prefix``."""
         return any(c.run.startswith(prefix) for c in self.commits())
 
-    def current_days(self) -> dict[int, str]:
-        """Day key -> run serving it."""
-        served: dict[int, str] = {}
+    def current_days(self) -> dict[int, str | None]:
+        """Day key -> run serving it, or None for a day replaced by no rows."""
+        served: dict[int, str | None] = {}
         for commit in self.commits():
             if commit.full:
                 served = {}
+            present = set(commit.written or [])
             for day in commit.days or []:
-                served[day] = commit.run
+                served[day] = commit.run if day in present else None
         return served
 
+    def live_paths(self) -> list[str]:
+        """Folders of the serving (run, day) pairs, one per day with rows."""
+        return [f"{self.data_path}/run={run}/day={day}"
+                for day, run in sorted(self.current_days().items()) if run is not None]
+
     def read(self) -> DataFrame:
-        served = self.current_days()
-        if not served:
+        if not self.commits():
             raise FileNotFoundError(f"nothing committed under {self.root}")
-        live = self.spark.createDataFrame(list(served.items()), "day int, run string")
-        data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
-        return data.join(F.broadcast(live), ["run", "day"]).drop("run", "day")
+        paths = self.live_paths()
+        if not paths:
+            first = self.commits()[0].run
+            return self.spark.read.parquet(f"{self.data_path}/run={first}").drop("day").limit(0)
+        data = self.spark.read.option("basePath", self.data_path).parquet(*paths)
+        return data.drop("run", "day")
 
     def written_days(self, run: str) -> list[int]:
         """Day keys present in a run folder, from its file paths (no scan)."""
-        files = self.spark.read.parquet(f"{self.data_path}/run={run}").inputFiles()
+        try:
+            files = self.spark.read.parquet(f"{self.data_path}/run={run}").inputFiles()
+        except AnalysisException:
+            return []
         found = set()
         for path in files:
             for part in path.split("/"):
@@ -101,14 +114,15 @@ class DailyPartitionStore:
         """
         run = run or f"r{uuid.uuid4().hex[:12]}"
         keyed = rows.withColumn("day", day_key(F.col(self.date_column)))
-        order = ["day", *cluster_by]
-        (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-         .write.partitionBy("day").parquet(f"{self.data_path}/run={run}"))
+        clustered(keyed, ["day", *cluster_by]).write.partitionBy("day").parquet(
+            f"{self.data_path}/run={run}")
+        written = self.written_days(run)
         if days is None:
-            days = self.written_days(run)
+            days = written
         log = self.commits()
         seq = (log[-1].seq + 1) if log else 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         append_json_log(self.spark, self.log_path,
-                        [(seq, run, sorted(set(days)), full, watermark, now)], DAY_COMMIT_SCHEMA)
+                        [(seq, run, sorted(set(days)), written, full, watermark, now)],
+                        DAY_COMMIT_SCHEMA)
         return run

@@ -41,18 +41,39 @@ def stamp_loaded_at(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     return df.withColumn("_loaded_at", stamp)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str | None = None,
-                      cluster_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
-    """Write Parquet, optionally partitioned by one column and clustered by others.
+def write_tasks(spark: SparkSession) -> int:
+    """Tasks of a clustered write: ``usagelens.write.tasks``, else four per core.
+
+    An explicit count keeps adaptive execution from merging a small write
+    into one task, which would then open every day's file in sequence; four
+    tasks per core keep each task's share of day files small while every
+    task still covers a contiguous (day, org) range.
+    """
+    configured = spark.conf.get("usagelens.write.tasks", None)
+    if configured:
+        return int(configured)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+               4 * spark.sparkContext.defaultParallelism)
+
 
-    Range-partitioning on (partition column, cluster columns) gives each task
-    a contiguous slice, so a large day is split over several tasks and every
-    file holds a narrow org range whose row-group statistics let readers skip.
+def clustered(df: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Range-partition on ``order`` and sort each task by it.
+
+    Each task gets a contiguous slice, so a large day is split over several
+    tasks (the bounds come from sampling) and every file holds a narrow org
+    range whose row-group statistics let readers skip.
     """
+    n = tasks or write_tasks(df.sparkSession)
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_by: str | None = None,
+                      cluster_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write Parquet, optionally partitioned by one column and clustered by others."""
     writer_df = df
     order = ([partition_by] if partition_by else []) + list(cluster_by)
     if order:
-        writer_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer_df = clustered(df, order)
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
