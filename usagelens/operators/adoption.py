@@ -67,8 +67,15 @@ def adoption_scores(usage: DataFrame, totals: DataFrame, names: DataFrame, arr:
     )
 
 
-def org_names(daily: DataFrame) -> DataFrame:
-    """Greatest organization name over all of an org's daily rows."""
+def org_names(daily: DataFrame, organizations: DataFrame | None = None) -> DataFrame:
+    """Greatest organization name over all of an org's daily rows.
+
+    Daily rows take their name from the organization directory, whose ids
+    are unique, so with the directory at hand the same name is read from
+    it directly instead of aggregating the whole daily history.
+    """
+    if organizations is not None:
+        return organizations.select(F.col("id").alias("org_id"), F.col("name").alias("org_name"))
     return daily.groupBy("org_id").agg(F.max("org_name").alias("org_name"))
 
 
@@ -81,7 +88,8 @@ def org_arr(accounts: DataFrame) -> DataFrame:
 def ai_adoption_snapshots(resolved: DataFrame, daily: DataFrame, accounts: DataFrame,
                           as_of_dates: Sequence[dt.date | str], days: int = 30,
                           bounded: bool = False,
-                          scoring: AdoptionScoring = DEFAULT_ADOPTION) -> DataFrame:
+                          scoring: AdoptionScoring = DEFAULT_ADOPTION,
+                          organizations: DataFrame | None = None) -> DataFrame:
     """AI adoption per ``(as_of, org_id)`` for each snapshot date.
 
     Each AI event and daily row is copied once per snapshot window that
@@ -93,22 +101,26 @@ def ai_adoption_snapshots(resolved: DataFrame, daily: DataFrame, accounts: DataF
     totals = (snapshot_rows(daily, as_of_dates, days, bounded)
               .groupBy(*keys).agg(F.sum("total_event_count").alias("_window_events")))
     usage = ai_usage(ai, keys)
-    return adoption_scores(usage, totals, org_names(daily), org_arr(accounts), keys, scoring)
+    return adoption_scores(usage, totals, org_names(daily, organizations), org_arr(accounts), keys,
+                           scoring)
 
 
 def customer_ai_adoption(resolved: DataFrame, daily: DataFrame, accounts: DataFrame,
                          as_of: dt.date | str, days: int = 30, bounded: bool = False,
                          scoring: AdoptionScoring = DEFAULT_ADOPTION,
-                         loaded_at: dt.datetime | None = None) -> DataFrame:
+                         loaded_at: dt.datetime | None = None,
+                         organizations: DataFrame | None = None) -> DataFrame:
     """The adoption mart at one date: orgs with an AI event in the window."""
-    snap = ai_adoption_snapshots(resolved, daily, accounts, [as_of], days, bounded, scoring)
+    snap = ai_adoption_snapshots(resolved, daily, accounts, [as_of], days, bounded, scoring,
+                                 organizations)
     stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
     return snap.select(*ADOPTION_COLUMNS, stamp.alias("_loaded_at"))
 
 
 def measured_ai_engagement(resolved: DataFrame, daily: DataFrame, accounts: DataFrame,
                            as_of: dt.date | str, days: int = 30,
-                           scoring: AdoptionScoring = DEFAULT_ADOPTION) -> DataFrame:
+                           scoring: AdoptionScoring = DEFAULT_ADOPTION,
+                           organizations: DataFrame | None = None) -> DataFrame:
     """AI adoption with a measured engagement term instead of the fixed 85.
 
     Engagement is the share of the organization's active actors in the
@@ -119,7 +131,8 @@ def measured_ai_engagement(resolved: DataFrame, daily: DataFrame, accounts: Data
     from usagelens.functions.columns import decimal_ratio_half_up
 
     keys = ["as_of", "org_id"]
-    standard = ai_adoption_snapshots(resolved, daily, accounts, [as_of], days, False, scoring)
+    standard = ai_adoption_snapshots(resolved, daily, accounts, [as_of], days, False, scoring,
+                                     organizations)
     actors = (snapshot_rows(resolved.where(F.col("distinct_id").isNotNull()), [as_of], days)
               .groupBy(*keys).agg(F.count_distinct("distinct_id").alias("active_users")))
     out = standard.join(actors, keys, "left")

@@ -25,7 +25,8 @@ def ai_adoption_weekly_history(spark: SparkSession, location: str, first: Day =
     """Adoption snapshots every 7 days with windows closed at each date."""
     marts = Marts(spark, location)
     snaps = ai_adoption_snapshots(marts.resolved, marts.daily, marts.sources.accounts,
-                                  weekly_dates(first, last), days, bounded=True)
+                                  weekly_dates(first, last), days, bounded=True,
+                                  organizations=marts.sources.organizations)
     return snaps.select("as_of", *ADOPTION_COLUMNS)
 
 
@@ -56,7 +57,8 @@ def replay_weekly_adoption(spark: SparkSession, location: str, table: VersionedT
     if pending:
         marts = Marts(spark, location)
         snaps = keep(ai_adoption_snapshots(marts.resolved, marts.daily, marts.sources.accounts,
-                                           pending, days), "adoption-snapshots")
+                                           pending, days, organizations=marts.sources.organizations),
+                     "adoption-snapshots")
         for as_of in pending:
             updates = (snaps.where(F.col("as_of") == F.lit(as_of))
                        .select(*ADOPTION_COLUMNS, F.col("as_of").alias("as_of_run")))

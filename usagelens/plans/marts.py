@@ -52,7 +52,8 @@ class Marts:
 
     @cached_property
     def adoption(self) -> DataFrame:
-        return customer_ai_adoption(self.resolved, self.daily, self.sources.accounts, self.as_of)
+        return customer_ai_adoption(self.resolved, self.daily, self.sources.accounts, self.as_of,
+                                    organizations=self.sources.organizations)
 
     @cached_property
     def readiness(self) -> DataFrame:

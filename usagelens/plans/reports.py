@@ -338,4 +338,5 @@ def measured_ai_engagement_score(spark: SparkSession, location: str,
     from usagelens.operators.adoption import measured_ai_engagement
 
     marts = Marts(spark, location, as_of=as_of)
-    return measured_ai_engagement(marts.resolved, marts.daily, marts.sources.accounts, as_of)
+    return measured_ai_engagement(marts.resolved, marts.daily, marts.sources.accounts, as_of,
+                                  organizations=marts.sources.organizations)

@@ -90,7 +90,8 @@ def weekly_scores_run(spark: SparkSession, location: str, as_of: Day = DEFAULT_A
     resolved = VersionedTable(spark, f"{daily_store}/resolve_event_orgs").read()
     daily = VersionedTable(spark, f"{daily_store}/org_daily_activity").read()
     adoption = merge_into(VersionedTable(spark, f"{root}/customer_ai_adoption_30d"),
-                          customer_ai_adoption(resolved, daily, sources.accounts, as_of), ["org_id"])
+                          customer_ai_adoption(resolved, daily, sources.accounts, as_of,
+                                               organizations=sources.organizations), ["org_id"])
     readiness = replace_table(VersionedTable(spark, f"{root}/reference_readiness_30d"),
                               reference_readiness(daily, sources.users, sources.accounts, as_of))
     tables = {quality.ADOPTION: adoption, quality.READINESS: readiness}

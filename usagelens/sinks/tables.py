@@ -101,13 +101,19 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
     def commits(self) -> list:
-        return sorted(read_json_log(self.spark, self.log_path, COMMIT_SCHEMA), key=lambda r: r.seq)
+        """Committed versions, oldest first. Read once; as the single writer
+        this object appends its own commits to the copy it holds."""
+        if self._log is None:
+            self._log = sorted(read_json_log(self.spark, self.log_path, COMMIT_SCHEMA),
+                               key=lambda r: r.seq)
+        return list(self._log)
 
     def current_version(self) -> str | None:
         log = self.commits()
@@ -128,14 +134,21 @@ class VersionedTable:
         return reader.parquet(f"{self.root}/{version}")
 
     def write(self, df: DataFrame, partition_by: str | None = None, cluster_by: Sequence[str] = (),
-              note: str | None = None) -> str:
-        """Write a new version and commit it; returns the version name."""
+              note: str | None = None, check=None) -> str:
+        """Write a new version and commit it; returns the version name.
+
+        ``check`` receives the written version as a DataFrame before the
+        commit; if it raises, the version stays uncommitted and unread.
+        """
         log = self.commits()
         seq = (log[-1].seq + 1) if log else 1
         version = f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
         write_partitioned(df, f"{self.root}/{version}", partition_by, cluster_by)
+        if check is not None:
+            check(self.spark.read.parquet(f"{self.root}/{version}"))
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         append_json_log(self.spark, self.log_path, [(seq, version, now, note)], COMMIT_SCHEMA)
+        self._log = log + [T.Row(seq=seq, version=version, committed_at=now, note=note)]
         return version
 
 

@@ -47,11 +47,15 @@ def merge_into(table: VersionedTable, updates: DataFrame, keys: Sequence[str],
 
     The merge reads the current version and writes a new one, so it never
     overwrites what it reads. An empty table just takes the updates.
-    Rerunning the same merge gives the same rows. ``verify_keys=False`` skips
-    the duplicate check for updates grouped by the key, unique by construction.
+    Rerunning the same merge gives the same rows.
+
+    Repeated keys are rejected after the write, on the written Parquet, so
+    the updates are computed once; the rejected version is never committed.
+    Kept rows have unique keys already, so a repeat can only come from the
+    updates. ``verify_keys=False`` skips the check for updates grouped by
+    the key, unique by construction.
     """
-    if verify_keys:
-        check_unique_keys(updates, keys)
     merged = upsert_by_key(table.read(), updates, keys) if table.exists() else updates
-    table.write(merged, note=note or "merge")
+    check = (lambda written: check_unique_keys(written, keys)) if verify_keys else None
+    table.write(merged, note=note or "merge", check=check)
     return table.read()
