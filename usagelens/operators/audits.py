@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.functions.columns import AI_FEATURES, SYSTEM_LEVEL, utc_date
-from usagelens.operators.staging import VERSION_ORDER_COLUMNS, is_flagged, version_order
+from usagelens.operators.staging import VERSION_ORDER_COLUMNS
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
@@ -41,29 +41,40 @@ def event_lateness_profile(kept_versions: DataFrame) -> DataFrame:
                       (F.col("_max_late") / F.lit(float(_MICROS_PER_HOUR))).alias("max_lateness_hours"))
 
 
-def version_outcomes(events: DataFrame) -> DataFrame:
-    """Each raw row with its staging outcome.
-
-    ``flagged`` (non-empty change list), ``empty_changes`` (empty list),
-    ``kept`` (the one version staging selects per id, even among exact
-    repeats) or ``superseded``.
+def sync_flag_audit(events: DataFrame) -> DataFrame:
+    """Raw rows and distinct ids per staging outcome; rows sum to the table.
+
+    Outcomes: ``flagged`` (non-empty change list), ``empty_changes`` (empty
+    list), ``kept`` (the one clean version staging selects per id, even among
+    exact repeats) and ``superseded`` (every other clean version). Only the
+    counts are reported, so each id needs just its counts of clean, flagged
+    and empty rows: one map-side-combined aggregate per id, however many
+    copies of one id arrive, and no ranking of its rows.
     """
     changes = F.col("_airbyte_meta.changes")
-    clean = ~is_flagged()
-    rank = F.when(clean, F.row_number().over(
-        Window.partitionBy(F.col("uuid"), clean).orderBy(*version_order())))
-    outcome = (F.when(changes.isNotNull() & (F.size(changes) > 0), F.lit("flagged"))
-               .when(changes.isNotNull(), F.lit("empty_changes"))
-               .when(rank == 1, F.lit("kept"))
-               .otherwise(F.lit("superseded")))
-    cols = ["uuid", *VERSION_ORDER_COLUMNS, "_airbyte_meta"]
-    return events.select(*cols).withColumn("outcome", outcome)
-
-
-def sync_flag_audit(events: DataFrame) -> DataFrame:
-    """Raw rows and distinct ids per staging outcome; rows sum to the table."""
-    return version_outcomes(events).groupBy("outcome").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("uuid").alias("uuids"))
+    flagged = changes.isNotNull() & (F.size(changes) > 0)
+    empty = changes.isNotNull() & (F.size(changes) == 0)
+    per_id = events.groupBy("uuid").agg(
+        F.count_if(changes.isNull()).alias("_clean"),
+        F.count_if(flagged).alias("_flagged"),
+        F.count_if(empty).alias("_empty"))
+    totals = per_id.agg(
+        F.sum("_flagged").alias("flagged_rows"), F.count_if(F.col("_flagged") > 0).alias("flagged_ids"),
+        F.sum("_empty").alias("empty_rows"), F.count_if(F.col("_empty") > 0).alias("empty_ids"),
+        F.count_if(F.col("_clean") > 0).alias("kept_rows"),
+        F.sum(F.greatest(F.col("_clean") - 1, F.lit(0))).alias("superseded_rows"),
+        F.count_if(F.col("_clean") > 1).alias("superseded_ids"))
+    def outcome(name: str, rows: str, ids: str):
+        return F.struct(F.lit(name).alias("outcome"), F.col(rows).cast("long").alias("rows"),
+                        F.col(ids).cast("long").alias("uuids"))
+
+    outcomes = F.array(outcome("flagged", "flagged_rows", "flagged_ids"),
+                       outcome("empty_changes", "empty_rows", "empty_ids"),
+                       outcome("kept", "kept_rows", "kept_rows"),
+                       outcome("superseded", "superseded_rows", "superseded_ids"))
+    stacked = totals.select(F.explode(outcomes).alias("o")).select("o.*")
+    return stacked.where(F.col("rows") > 0).select(
+        "outcome", F.col("rows").cast("long").alias("rows"), F.col("uuids").cast("long").alias("uuids"))
 
 
 def moved_events_audit(events: DataFrame) -> DataFrame:
