@@ -334,3 +334,42 @@ def daily_activity_account_fanout(usage: DataFrame, accounts: DataFrame) -> Data
     return joined.select("org_id", "activity_date", "account_id", "total_event_count", "current_arr",
                          F.coalesce(F.col("current_arr") > 0, F.lit(False)).alias("is_paying_customer"))
 
+
+
+def seat_activity(resolved: DataFrame, users: DataFrame, as_of: dt.date | str, days: int = 30) -> DataFrame:
+    """Directory users per organization and how many of them acted in the window.
+
+    A user counts as active when one of the organization's resolved events
+    in the window has that user's id as its actor. Distinct pairs are
+    combined map-side before the join, so a hot actor costs one row per task.
+    """
+    directory = users.where(F.col("organization_id").isNotNull() & F.col("id").isNotNull())
+    seats = directory.groupBy(F.col("organization_id").alias("org_id")).agg(
+        F.count(F.lit(1)).alias("seats"), F.count_distinct("id").alias("distinct_users"))
+    acting = in_window(resolved, as_of, days).select("org_id", "distinct_id").distinct()
+    members = directory.select(F.col("organization_id").alias("org_id"),
+                               F.col("id").alias("distinct_id")).distinct()
+    active = acting.join(members, ["org_id", "distinct_id"]).groupBy("org_id").agg(
+        F.count(F.lit(1)).alias("active_users"))
+    out = seats.join(active, "org_id", "left")
+    act = F.coalesce(F.col("active_users"), F.lit(0))
+    return out.select("org_id", "seats", "distinct_users", act.alias("active_users"),
+                      (F.col("distinct_users") - act).alias("inactive_users"),
+                      ratio_half_up(act, F.col("distinct_users"), 4).alias("active_share"))
+
+
+def ai_adoption_by_segment(adoption: DataFrame, accounts: DataFrame) -> DataFrame:
+    """AI adoption tiers, mean score and ARR per CRM segment (as stored)."""
+    segments = primary_accounts(stage_accounts(accounts)).select(
+        F.col("organization_id").alias("org_id"), "segment")
+    joined = adoption.join(segments, "org_id", "left")
+    tenths = F.round(F.col("effective_adoption_score") * 10).cast("long")
+    agg = joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("orgs"),
+        *[F.count_if(F.col("adoption_tier") == F.lit(t)).alias(c) for t, c in (
+            ("Champion", "champions"), ("Adopter", "adopters"), ("Growing", "growing"),
+            ("At-Risk", "at_risk"))],
+        F.sum(tenths).alias("_tenths"), F.count("effective_adoption_score").alias("_scored"),
+        F.sum("arr").alias("arr"))
+    return agg.select("segment", "orgs", "champions", "adopters", "growing", "at_risk",
+                      ratio_half_up(F.col("_tenths"), F.col("_scored") * 10, 2).alias("avg_score"), "arr")

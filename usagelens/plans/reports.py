@@ -340,3 +340,16 @@ def measured_ai_engagement_score(spark: SparkSession, location: str,
     marts = Marts(spark, location, as_of=as_of)
     return measured_ai_engagement(marts.resolved, marts.daily, marts.sources.accounts, as_of,
                                   organizations=marts.sources.organizations)
+
+
+def seat_activity_30d(spark: SparkSession, location: str, as_of: Day = DEFAULT_AS_OF,
+                      days: int = 30) -> DataFrame:
+    """Directory users per organization and how many acted in the window."""
+    marts = Marts(spark, location)
+    return reports.seat_activity(marts.resolved, marts.sources.users, as_of, days)
+
+
+def ai_adoption_by_segment(spark: SparkSession, location: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """AI adoption tiers and mean score per CRM segment."""
+    marts = Marts(spark, location, as_of=as_of)
+    return reports.ai_adoption_by_segment(marts.adoption, marts.sources.accounts)
