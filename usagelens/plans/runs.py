@@ -11,7 +11,7 @@ from usagelens.operators import quality
 from usagelens.operators.activity import USAGE_COLUMNS, org_daily_activity
 from usagelens.operators.adoption import customer_ai_adoption
 from usagelens.operators.readiness import reference_readiness
-from usagelens.operators.refresh import daily_rows_for_days, touched_days
+from usagelens.operators.refresh import rebuild_daily, refresh_daily
 from usagelens.operators.staging import (
     resolve_orgs,
     stage_accounts,
@@ -100,31 +100,6 @@ def weekly_scores_run(spark: SparkSession, location: str, as_of: Day = DEFAULT_A
     return _row_counts(spark, tables)
 
 
-def refresh_daily(store: DailyPartitionStore, events: DataFrame, new_rows: DataFrame,
-                  sources: SourceTables, watermark: dt.datetime | None = None,
-                  run: str | None = None) -> str:
-    """Rewrite the days touched by ``new_rows`` from the full event history.
-
-    ``events`` is every version seen so far, ``new_rows`` those not yet in
-    the table. The touched days (one key per calendar day) are listed in
-    the commit, so days whose events all moved away or were flagged end up
-    empty rather than stale.
-    """
-    spark = events.sparkSession
-    day_list = [r._day for r in touched_days(events, new_rows).collect()]
-    days = spark.createDataFrame([(d,) for d in day_list], "_day int")
-    rows = daily_rows_for_days(events, days, sources.users, sources.organizations, sources.accounts)
-    return store.write_days(rows, day_list, watermark=watermark, run=run)
-
-
-def rebuild_daily(store: DailyPartitionStore, events: DataFrame, sources: SourceTables,
-                  watermark: dt.datetime | None = None) -> str:
-    """Replace every day of the table with a full rebuild."""
-    resolved = resolve_orgs(stage_events(events), sources.users)
-    daily = org_daily_activity(resolved, sources.organizations, sources.accounts)
-    return store.write_days(daily, None, full=True, watermark=watermark)
-
-
 def daily_activity_incremental_refresh(spark: SparkSession, location: str,
                                        since: dt.datetime | str = "2024-12-15 00:00:00",
                                        store: str | None = None) -> DataFrame:

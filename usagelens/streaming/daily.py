@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from usagelens.operators.refresh import refresh_daily
 from usagelens.sinks.batch_log import BatchLog
 from usagelens.sinks.daily_store import DailyPartitionStore
 from usagelens.sources import SourceTables
 from usagelens.sources.schemas import EVENTS_SCHEMA
+from usagelens.streaming.sources import start_batches
 
 
 class DailyActivityStream:
@@ -32,23 +36,21 @@ class DailyActivityStream:
         return f"{self.root}/_checkpoint"
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        from usagelens.plans.runs import refresh_daily
-
         self.raw.append(batch.select(*EVENTS_SCHEMA.fieldNames()), batch_id)
         prefix = f"batch{batch_id:010d}-"
         if self.store.has_run(prefix):
             return
         history = self.raw.read()
         new_rows = self.raw.read([batch_id])
-        import uuid
-
         refresh_daily(self.store, history, new_rows, self.sources, run=prefix + uuid.uuid4().hex[:8])
 
-    def run(self, stream: DataFrame) -> None:
-        query = (stream.writeStream.foreachBatch(self._absorb)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+    def run(self, stream: DataFrame, processing_time: str | None = None):
+        """Consume the stream; by default everything available, then stop.
+
+        With ``processing_time`` (e.g. ``"5 minutes"``) the query keeps
+        running and is returned to the caller.
+        """
+        return start_batches(stream, self._absorb, self.checkpoint, processing_time)
 
     def table(self) -> DataFrame:
         return self.store.read()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from usagelens.sources.schemas import EVENTS_SCHEMA
 
@@ -16,3 +19,18 @@ def events_stream(spark: SparkSession, directory: str, file_glob: str | None = N
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(directory)
+
+
+def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Run ``handler`` on every micro-batch, with progress kept in ``checkpoint``.
+
+    Without ``processing_time`` the query consumes what is available and
+    returns once it has stopped; otherwise it keeps running on that trigger.
+    """
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if processing_time is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(processingTime=processing_time).start()

@@ -10,6 +10,7 @@ from usagelens.operators.relational import latest_by_key
 from usagelens.operators.staging import classify, drop_flagged, latest_versions, version_order
 from usagelens.sinks.batch_log import BatchLog
 from usagelens.sinks.tables import VersionedTable
+from usagelens.streaming.sources import start_batches
 from usagelens.sources.schemas import EVENTS_SCHEMA
 
 # Columns of a landed version: those staging orders and keeps.
@@ -46,12 +47,10 @@ class StagingStream:
         best = latest_versions(drop_flagged(batch))
         self.log().append(best.select(*VERSION_SCHEMA.fieldNames()), batch_id)
 
-    def run(self, stream: DataFrame) -> None:
-        """Consume everything available, then stop (restartable from the checkpoint)."""
-        query = (stream.writeStream.foreachBatch(self._absorb)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+    def run(self, stream: DataFrame, processing_time: str | None = None):
+        """Consume the stream, restartable from the checkpoint; by default
+        everything available, then stop."""
+        return start_batches(stream, self._absorb, self.checkpoint, processing_time)
 
     def staged(self) -> DataFrame:
         versions = self.log().read()
