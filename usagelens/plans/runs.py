@@ -80,13 +80,17 @@ def weekly_scores_run(spark: SparkSession, location: str, as_of: Day = DEFAULT_A
     """The weekly run: merge the adoption snapshot, replace readiness, check both.
 
     Reads the daily mart and resolved events published by a daily run under
-    ``daily_store``; without one it runs the daily build first.
+    ``daily_store``; without one it first builds and publishes just those two.
     """
     root = store or fresh_dir(spark, "weekly-scores")
     sources = load_sources(spark, location)
     if daily_store is None:
         daily_store = f"{root}/daily"
-        build_daily(spark, sources, daily_store, as_of)
+        resolved = replace_table(VersionedTable(spark, f"{daily_store}/resolve_event_orgs"),
+                                 resolve_orgs(stage_events(sources.events), sources.users))
+        replace_table(VersionedTable(spark, f"{daily_store}/org_daily_activity"),
+                      org_daily_activity(resolved, sources.organizations, sources.accounts),
+                      partition_by="activity_date", cluster_by=["org_id"])
     resolved = VersionedTable(spark, f"{daily_store}/resolve_event_orgs").read()
     daily = VersionedTable(spark, f"{daily_store}/org_daily_activity").read()
     adoption = merge_into(VersionedTable(spark, f"{root}/customer_ai_adoption_30d"),
