@@ -55,7 +55,7 @@ def test_stream_staging_equals_batch_with_restart(spark, location):
     want = Marts(spark, location).staged
     cols = list(STAGED_EVENT_COLUMNS)
     assert normalize(got.select(*cols).collect()) == normalize(want.select(*cols).collect())
-    assert len(job.log().committed()) == 5
+    assert len(job.updates.committed()) == 5
 
 
 def test_stream_daily_equals_rebuild(spark, location):

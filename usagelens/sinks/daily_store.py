@@ -79,10 +79,22 @@ class DailyPartitionStore:
         return [f"{self.data_path}/run={run}/day={day}"
                 for day, run in sorted(self.current_days().items()) if run is not None]
 
-    def read(self) -> DataFrame:
+    def read(self, days: Iterable[int] | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """The table, or only the given day keys (reading just their folders).
+
+        ``schema`` (without the day key) gives an empty result the right
+        columns when nothing is committed or no requested day has rows.
+        """
         if not self.commits():
+            if schema is not None:
+                return self.spark.createDataFrame([], schema)
             raise FileNotFoundError(f"nothing committed under {self.root}")
         paths = self.live_paths()
+        if days is not None:
+            wanted = {f"/day={d}" for d in days}
+            paths = [p for p in paths if p[p.rindex("/"):] in wanted]
+        if not paths and schema is not None:
+            return self.spark.createDataFrame([], schema)
         if not paths:
             first = self.commits()[0].run
             return self.spark.read.parquet(f"{self.data_path}/run={first}").drop("day").limit(0)

@@ -6,51 +6,37 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.operators.refresh import refresh_daily
-from usagelens.sinks.batch_log import BatchLog
+from usagelens.operators.activity import org_daily_activity
+from usagelens.operators.staging import resolve_orgs
 from usagelens.sinks.daily_store import DailyPartitionStore
 from usagelens.sources import SourceTables
-from usagelens.sources.schemas import EVENTS_SCHEMA
-from usagelens.streaming.sources import start_batches
+from usagelens.streaming.staging import STAGED_SCHEMA, StagingStream
 
 
-class DailyActivityStream:
+class DailyActivityStream(StagingStream):
     """Keeps a day-partitioned daily mart equal to a rebuild over all events seen.
 
-    Each micro-batch lands in a raw batch log (exactly once), then the days
-    its versions touch, including days their events move away from, are
-    rebuilt from the whole landed history and committed with one store
-    commit per batch. A batch replayed after a restart finds its commit and
-    does nothing. The dimensions are read as they stand at each batch.
+    On top of streaming staging, each batch rebuilds the daily rows of the
+    days it touched (including days its events moved away from) from the
+    staged rows of just those days, and commits them with one store commit
+    per batch. A batch replayed after a restart finds its commit and does
+    nothing. The dimensions are read as they stand at each batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, sources: SourceTables):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self.sources = sources
-        self.raw = BatchLog(spark, f"{self.root}/raw", EVENTS_SCHEMA)
-        self.store = DailyPartitionStore(spark, f"{self.root}/daily")
+        self.daily = DailyPartitionStore(spark, f"{self.root}/daily")
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.raw.append(batch.select(*EVENTS_SCHEMA.fieldNames()), batch_id)
+    def after_days(self, batch_id: int, days: list[int]) -> None:
         prefix = f"batch{batch_id:010d}-"
-        if self.store.has_run(prefix):
+        if self.daily.has_run(prefix):
             return
-        history = self.raw.read()
-        new_rows = self.raw.read([batch_id])
-        refresh_daily(self.store, history, new_rows, self.sources, run=prefix + uuid.uuid4().hex[:8])
-
-    def run(self, stream: DataFrame, processing_time: str | None = None):
-        """Consume the stream; by default everything available, then stop.
-
-        With ``processing_time`` (e.g. ``"5 minutes"``) the query keeps
-        running and is returned to the caller.
-        """
-        return start_batches(stream, self._absorb, self.checkpoint, processing_time)
+        staged = self.staged.read(days, schema=STAGED_SCHEMA)
+        resolved = resolve_orgs(staged, self.sources.users)
+        rows = org_daily_activity(resolved, self.sources.organizations, self.sources.accounts)
+        self.daily.write_days(rows, days, run=prefix + uuid.uuid4().hex[:8])
 
     def table(self) -> DataFrame:
-        return self.store.read()
+        """The daily mart as of the last completed batch."""
+        return self.daily.read()

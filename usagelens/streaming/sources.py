@@ -21,14 +21,16 @@ def events_stream(spark: SparkSession, directory: str, file_glob: str | None = N
     return reader.parquet(directory)
 
 
-def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+def start_batches(stream, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   processing_time: str | None = None) -> StreamingQuery:
     """Run ``handler`` on every micro-batch, with progress kept in ``checkpoint``.
 
+    ``stream`` is a streaming DataFrame or an already configured writer.
     Without ``processing_time`` the query consumes what is available and
     returns once it has stopped; otherwise it keeps running on that trigger.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream if isinstance(stream, DataFrame) else stream
+    writer = writer.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if processing_time is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
