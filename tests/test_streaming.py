@@ -76,3 +76,16 @@ def test_events_stream_reads_one_table_of_a_folder(spark, location):
     stream = events_stream(spark, location, "product_events.parquet")
     assert stream.isStreaming
     assert stream.schema == EVENTS_SCHEMA
+
+
+def test_stream_job_reads_a_folder_of_parts(spark, location):
+    from usagelens.plans import streams
+
+    folder = tempfile.mkdtemp(prefix="landed-")
+    src = load_sources(spark, location)
+    src.events.repartition(3).write.parquet(f"{folder}/product_events.parquet")
+    for name, df in (("app_users", src.users), ("organizations", src.organizations),
+                     ("crm_accounts", src.accounts)):
+        df.write.parquet(f"{folder}/{name}.parquet")
+    got = streams.stream_stage_events(spark, folder)
+    assert got.count() == Marts(spark, location).staged.count()
