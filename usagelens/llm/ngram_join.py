@@ -3,8 +3,9 @@
 Nothing is estimated: two documents link when their n-gram sets overlap enough.
 The search narrows in three steps.
 
-1. Two sets that are similar enough share one of their rarest n-grams, a fifth of
-   the set. Only sets that share such a key with a different set go on.
+1. Two sets that are similar enough have several n-grams in common among the
+   first quarter of each, by hash. Only sets that share so many of these keys
+   with other sets go on; a passage that many documents quote is not enough.
 2. Sets meet under one shared key, their home. There a tree over count vectors
    (how many n-grams of a set fall in each of a few groups) finds candidates: two
    sets can't share more than the sum of the smaller counts, and a node of the
@@ -32,7 +33,6 @@ from usagelens.session import fresh_dir
 
 N = 5
 FANOUT = 32
-FREQUENT_KEYS = 100_000
 HOME_SETS = 20_000
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -163,32 +163,18 @@ def _batch(names: Sequence[str], *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=list(names))
 
 
-def frequent_ngrams(docs: DataFrame) -> np.ndarray:
-    """The n-grams of most documents, rarest first; at most ``FREQUENT_KEYS``.
+def n_common_keys(size):
+    """How many of its keys a set has in common with any set similar to it and not larger."""
+    return 1 + size // 20
 
-    They come last in the order that picks keys, so passages which many documents
-    share don't bring them together. Any order gives the same links.
-    """
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for block in text_blocks(batch.column(0)) for s in ngram_sets(block)]
-            values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            often = counts >= max(4, len(sets) // 1000)
-            yield _batch(["key", "n"], values[often].view(np.int64), counts[often])
-
-    rows = (docs.select("text").mapInArrow(common, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "key").limit(FREQUENT_KEYS).toPandas())
-    return rows["key"].to_numpy(np.int64)[::-1].view(np.uint64).copy()
 
+def document_keys(docs: DataFrame) -> DataFrame:
+    """Per document: ``n_shingles``, ``signature`` of its set and ``keys``, its least n-grams.
 
-def document_keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per document: ``n_shingles``, ``signature`` of its set and ``keys``, its rarest n-grams.
-
-    Keys are left out for sets that the same task has met before.
+    Sets with an overlap of at least ``a`` have their first ``k`` common n-grams
+    among the first ``size - a + k`` of each, whatever the order. Keys are left out
+    for sets that the same task has met before.
     """
-    order = np.argsort(frequent)
-    ranked = frequent[order]
-
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -202,11 +188,8 @@ def document_keys(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                         keys.append(None)
                         continue
                     seen.add(signature)
-                    at = np.minimum(np.searchsorted(ranked, ngrams), max(len(ranked) - 1, 0))
-                    often = ranked[at] == ngrams if len(ranked) else np.zeros(len(ngrams), bool)
-                    last = ngrams[often][np.argsort(order[at[often]])] if often.any() else ngrams[:0]
-                    n_keys = len(ngrams) - -(-4 * len(ngrams) // 5) + 1
-                    keys.append(np.concatenate([ngrams[~often], last])[:n_keys].view(np.int64))
+                    least_overlap = -(-4 * len(ngrams) // 5)
+                    keys.append(ngrams[:len(ngrams) - least_overlap + n_common_keys(len(ngrams))].view(np.int64))
             yield _batch(["doc_id", "n_shingles", "signature", "keys"], batch.column(0), pa.array(sizes, pa.int64()),
                          pa.array(signatures, pa.int64()), pa.array(keys, pa.list_(pa.int64())))
 
@@ -324,11 +307,13 @@ def ngram_components(docs: DataFrame) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    documents = kept(document_keys(docs, frequent_ngrams(docs)), "documents")
+    documents = kept(document_keys(docs), "documents")
     shared = kept(shared_keys(documents.select(F.explode("keys").alias("key"), "signature")), "shared")
-    homes = shared.groupBy("signature").agg(F.min("key").alias("home"))
-    chosen = (documents.where("keys IS NOT NULL").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
-              .join(homes, "signature"))
+    homes = shared.groupBy("signature").agg(F.min("key").alias("home"), F.count("*").alias("n_shared"))
+    # A similar set has at least four fifths of the size.
+    needed = F.floor(F.ceil(F.col("n_shingles") * 4 / 5) / 20) + 1
+    chosen = (documents.where("keys IS NOT NULL").groupBy("signature", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+              .join(homes, "signature").where(F.col("n_shared") >= needed).select("doc_id", "signature", "home"))
 
     def sets_of(texts: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for block in text_blocks(texts) for s in ngram_sets(block)], pa.binary())
