@@ -6,13 +6,15 @@ The search narrows in three steps.
 1. Two sets that are similar enough have several n-grams in common among the
    first quarter of each, by hash. Only sets that share so many of these keys
    with other sets go on; a passage that many documents quote is not enough.
-2. Sets meet under one shared key, their home. There a tree over count vectors
+2. Sets meet under the key that they share with most others, their home. There a tree over count vectors
    (how many n-grams of a set fall in each of a few groups) finds candidates: two
    sets can't share more than the sum of the smaller counts, and a node of the
    tree is skipped when its largest counts can't reach the overlap needed.
    Candidates are compared exactly unless a chain of links joins them already.
 3. Sets that share a key but not a home go through the same bound, then an exact
-   comparison. This also makes up for homes split because they were large.
+   comparison: first the most promising pairs between any two groups that links
+   have formed, then all pairs of groups that are still apart. This also makes up
+   for homes split because they were large.
 
 Equal sets are one from the start, so copies cost no comparisons.
 """
@@ -34,6 +36,7 @@ from usagelens.session import fresh_dir
 N = 5
 FANOUT = 32
 HOME_SETS = 20_000
+FIRST_PAIRS = 4
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -199,13 +202,14 @@ def document_keys(docs: DataFrame) -> DataFrame:
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:
-    """The (key, signature) rows whose key occurs with another signature too."""
+    """The (key, signature) rows whose key occurs with another signature too, and with how many."""
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def several(keys, signatures):
             same, keep = keys[1:] == keys[:-1], np.zeros(len(keys), bool)
             keep[1:] |= same
             keep[:-1] |= same
-            return _batch(["key", "signature"], keys[keep], signatures[keep])
+            _, group, sizes = np.unique(keys[keep], return_inverse=True, return_counts=True)
+            return _batch(["key", "signature", "n_sets"], keys[keep], signatures[keep], sizes[group])
 
         keys = signatures = np.zeros(0, np.int64)
         for batch in batches:
@@ -221,7 +225,7 @@ def shared_keys(rows: DataFrame) -> DataFrame:
         yield several(keys, signatures)
 
     return (rows.repartition("key").sortWithinPartitions("key", "signature")
-            .mapInArrow(shared, "key long, signature long"))
+            .mapInArrow(shared, "key long, signature long, n_sets long"))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[pa.Table]:
@@ -265,8 +269,19 @@ def link_homes(sets: DataFrame) -> DataFrame:
         link, "signature long, label long, place long, size long, counts binary")
 
 
-def candidate_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of signatures with a common key, other labels and places, whose counts allow a link."""
+def _first_of_each(labels: np.ndarray, most: int) -> np.ndarray:
+    """The positions of the first ``most`` occurrences of each label."""
+    order = np.argsort(labels, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(labels[order]) != 0))
+    nth = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
+    return order[nth < most]
+
+
+def candidate_pairs(rows: DataFrame, most: int | None = None) -> DataFrame:
+    """Pairs of signatures with a common key, other labels and places, whose counts allow a link.
+
+    With ``most``, each set is paired with so many sets of each other label under a key.
+    """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             signature, label, place, size = (group[c].to_numpy() for c in ("signature", "label", "place", "size"))
@@ -274,6 +289,8 @@ def candidate_pairs(rows: DataFrame) -> DataFrame:
             for i in range(len(size)):
                 found = near.before(i)
                 found = found[(label[found] != label[i]) & (place[found] != place[i])]
+                if most and len(found):
+                    found = found[_first_of_each(label[found], most)]
                 if len(found):
                     ends = np.stack([signature[found], np.full(len(found), signature[i])])
                     yield _batch(["a", "b"], ends.min(axis=0), ends.max(axis=0))
@@ -309,7 +326,7 @@ def ngram_components(docs: DataFrame) -> DataFrame:
 
     documents = kept(document_keys(docs), "documents")
     shared = kept(shared_keys(documents.select(F.explode("keys").alias("key"), "signature")), "shared")
-    homes = shared.groupBy("signature").agg(F.min("key").alias("home"), F.count("*").alias("n_shared"))
+    homes = shared.groupBy("signature").agg(F.max_by("key", F.struct("n_sets", "key")).alias("home"), F.count("*").alias("n_shared"))
     # A similar set has at least four fifths of the size.
     needed = F.floor(F.ceil(F.col("n_shingles") * 4 / 5) / 20) + 1
     chosen = (documents.where("keys IS NOT NULL").groupBy("signature", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
@@ -323,21 +340,23 @@ def ngram_components(docs: DataFrame) -> DataFrame:
                 .select("home", "signature", as_sets("text").alias("ngrams")), "sets")
     places = kept(link_homes(sets), "places")
 
-    members = shared.join(places.select("signature", "label", "place"), "signature")
-    mixed = (members.groupBy("key").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("label", "place") for f in (F.min, F.max)])
-             .where("min_label < max_label AND min_place < max_place").select("key"))
-    rows = members.join(mixed, "key", "left_semi").join(places.select("signature", "size", "counts"), "signature")
-    links = kept(linked(candidate_pairs(rows), sets.select("signature", "ngrams")), "links")
-
-    labels = places.select("signature", "label")
-    edges = (links.join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b").select("from", "to"))
-    roots = component_roots(edges, f"{folder}/roots")
-    groups = labels.join(roots.toDF("label", "root"), "label", "left").select("signature", F.coalesce("root", "label").alias("group"))
+    labels = places.select("signature", "label", "place")
+    for most in (FIRST_PAIRS, None):
+        members = shared.join(labels, "signature")
+        mixed = (members.groupBy("key").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("label", "place") for f in (F.min, F.max)])
+                 .where("min_label < max_label AND min_place < max_place").select("key"))
+        rows = members.join(mixed, "key", "left_semi").join(places.select("signature", "size", "counts"), "signature")
+        links = kept(linked(candidate_pairs(rows, most), sets.select("signature", "ngrams")), f"links-{most}")
+        ends = labels.select("signature", "label")
+        edges = links.join(ends.toDF("a", "from"), "a").join(ends.toDF("b", "to"), "b").select("from", "to")
+        roots = component_roots(edges, f"{folder}/roots-{most}").toDF("label", "root")
+        labels = kept(labels.join(roots, "label", "left")
+                      .select("signature", F.coalesce("root", "label").alias("label"), "place"), f"labels-{most}")
 
     least = documents.where("signature IS NOT NULL").groupBy("signature").agg(F.min("doc_id").alias("least"))
-    grouped = least.join(groups, "signature").select("signature", "group", "least")
-    smallest = grouped.groupBy("group").agg(F.min("least").alias("linked"))
-    by_signature = grouped.join(smallest, "group").select("signature", "linked")
+    grouped = least.join(labels, "signature").select("signature", "label", "least")
+    smallest = grouped.groupBy("label").agg(F.min("least").alias("linked"))
+    by_signature = grouped.join(smallest, "label").select("signature", "linked")
     classes = least.join(by_signature, "signature", "left").select("signature", F.coalesce("linked", "least").alias("component"))
     return (documents.join(classes, "signature", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
