@@ -107,13 +107,12 @@ def train(triples: np.ndarray, counts: np.ndarray, width: int = 24, steps: int =
     context = [rng.normal(0, 0.1, (CLASSES, width)) for _ in range(2)]  # the class vectors times their position's matrix
     output, bias = rng.normal(0, 0.1, (CLASSES, width)), np.log(share)
     squares = [np.full_like(p, 1e-2) for p in (*context, output, bias)]
-    if total:
-        drawn = rng.choice(triples, size=steps * batch, p=counts / total)
-        noise = rng.choice(CLASSES, size=(steps * batch, n_noise), p=share)
-    for step in range(steps if total else 0):
-        rows = slice(step * batch, (step + 1) * batch)
-        two, one, now = drawn[rows] // CLASSES ** 2, drawn[rows] // CLASSES % CLASSES, drawn[rows] % CLASSES
-        classes = np.column_stack([now, noise[rows]])
+    seen_up_to, noise_up_to = np.cumsum(counts) / max(total, 1), np.cumsum(share)
+    for _ in range(steps if total else 0):
+        drawn = triples[np.minimum(np.searchsorted(seen_up_to, rng.random(batch), "right"), len(triples) - 1)]
+        noise = np.minimum(np.searchsorted(noise_up_to, rng.random((batch, n_noise)), "right"), CLASSES - 1)
+        two, one, now = drawn // CLASSES ** 2, drawn // CLASSES % CLASSES, drawn % CLASSES
+        classes = np.column_stack([now, noise])
         predicted, vectors = context[0][two] + context[1][one], output[classes]
         margin = np.einsum("bd,bkd->bk", predicted, vectors) + bias[classes] - np.log(n_noise * share[classes])
         error = 1 / (1 + np.exp(-margin))
