@@ -39,6 +39,13 @@ def test_health_with_support_and_renewal(spark):
     assert (o2.usage_component, o2.engagement_component, o2.support_component) == (17.5, 33.3, 14.0)
     assert (o2.days_to_renewal, o2.renewal_component) == (29, 0.0)
     assert (o2.health_score, o2.retention_risk) == (64.8, "High")
+    # Breaches without any created issue are bad support, not unknown support.
+    only_breaches = sources(spark, events=[*GOLDEN_EVENTS, extra[-1]], orgs=orgs)
+    marts = Marts(spark, sources=only_breaches, as_of=AS_OF)
+    breached = {r.org_id: r for r in health_with_support_and_renewal(
+        marts.daily, marts.resolved, only_breaches.users, only_breaches.organizations, AS_OF).collect()}["o2"]
+    assert (breached.issues_created, breached.sla_breaches) == (0, 1)
+    assert breached.support_component < 17.0
     # o1 has no created issues and no creation date: the fixed 85 and 10 apply.
     o1 = got["o1"]
     assert (o1.support_component, o1.renewal_component, o1.health_score) == (17.0, 10.0, 72.5)

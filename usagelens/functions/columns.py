@@ -31,15 +31,15 @@ CATEGORIES = (ISSUE_MANAGEMENT, AI_FEATURES, FRONTEND_NAVIGATION, KNOWLEDGE_BASE
 class CategoryRules:
     """Ordered ``(label, LIKE patterns)`` rules; the first matching rule wins.
 
-    Matching is case-sensitive on the untrimmed name, and ``_`` matches any
-    single character, so ``%ai_%`` also matches ``email:sent``.
+    Matching is case-sensitive on the untrimmed name. ``_`` matches any single
+    character, so ``%ai_%`` also matches ``email:sent``; ``\\_`` is an underscore.
     """
 
     rules: tuple[tuple[str, tuple[str, ...]], ...] = (
         (ISSUE_MANAGEMENT, ("issue:%",)),
-        (AI_FEATURES, ("ai_%", "%ai_%")),
+        (AI_FEATURES, ("%ai_%",)),
         (FRONTEND_NAVIGATION, ("frontend:%",)),
-        (KNOWLEDGE_BASE, ("knowledge_base:%",)),
+        (KNOWLEDGE_BASE, ("knowledge\\_base:%",)),
     )
     fallback: str = OTHER
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usagelens.functions.columns import utc_date
 from usagelens.functions.scores import DEFAULT_READINESS, ReadinessScoring, dec
 from usagelens.operators.adoption import org_arr
 from usagelens.operators.relational import snapshot_rows
@@ -124,11 +125,11 @@ def health_with_support_and_renewal(daily: DataFrame, resolved: DataFrame, users
     issues = (snapshot_rows(resolved.where(F.col("event").isin(ISSUE_CREATED, SLA_BREACHED)), [as_of], days)
               .groupBy(*keys).agg(F.count_if(F.col("event") == ISSUE_CREATED).alias("issues_created"),
                                   F.count_if(F.col("event") == SLA_BREACHED).alias("sla_breaches")))
-    created = organizations.select(F.col("id").alias("org_id"), F.col("created_at").alias("_created"))
+    created = organizations.select(F.col("id").alias("org_id"), utc_date(F.col("created_at")).alias("_created"))
     out = base.join(issues, keys, "left").join(created, "org_id", "left")
     made = F.coalesce(F.col("issues_created"), F.lit(0))
     breaches = F.coalesce(F.col("sla_breaches"), F.lit(0))
-    support_pts = F.when(made == 0, F.lit(SUPPORT_UNKNOWN))
+    support_pts = F.when((made == 0) & (breaches == 0), F.lit(SUPPORT_UNKNOWN))
     for threshold, points in SUPPORT_BANDS:
         cond = breaches.cast("decimal(20,0)") <= made.cast("decimal(20,0)") * dec(threshold)
         support_pts = support_pts.when(cond, F.lit(points))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagelens.functions.columns import day_key
-from usagelens.sinks.tables import append_json_log, clustered, read_json_log
+from usagelens.sinks.tables import append_json_log, clustered, read_json_log, read_written
 
 DAY_COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -32,6 +32,7 @@ DAY_COMMIT_SCHEMA = T.StructType([
     T.StructField("full", T.BooleanType()),
     T.StructField("watermark", T.TimestampType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("schema", T.StringType()),
 ])
 
 
@@ -96,8 +97,8 @@ class DailyPartitionStore:
         if not paths and schema is not None:
             return self.spark.createDataFrame([], schema)
         if not paths:
-            first = self.commits()[0].run
-            return self.spark.read.parquet(f"{self.data_path}/run={first}").drop("day").limit(0)
+            first = self.commits()[0]
+            return read_written(self.spark, f"{self.data_path}/run={first.run}", first.schema).drop("day").limit(0)
         data = self.spark.read.option("basePath", self.data_path).parquet(*paths)
         return data.drop("run", "day")
 
@@ -135,6 +136,6 @@ class DailyPartitionStore:
         seq = (log[-1].seq + 1) if log else 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         append_json_log(self.spark, self.log_path,
-                        [(seq, run, sorted(set(days)), written, full, watermark, now)],
+                        [(seq, run, sorted(set(days)), written, full, watermark, now, rows.schema.json())],
                         DAY_COMMIT_SCHEMA)
         return run

@@ -11,6 +11,7 @@ Single writer per table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -26,6 +27,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("note", T.StringType()),
+    T.StructField("schema", T.StringType()),
 ])
 
 
@@ -95,6 +97,16 @@ def append_json_log(spark: SparkSession, path: str, rows: list[tuple], schema: T
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(path)
 
 
+def read_written(spark: SparkSession, path: str, schema_json: str | None) -> DataFrame:
+    """Read a written folder; a partitioned write of no rows leaves no file, so its recorded schema serves."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if schema_json is None or "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return spark.createDataFrame([], T.StructType.fromJson(json.loads(schema_json)))
+
+
 class VersionedTable:
     """A table whose every write is a new version, switched to by a commit."""
 
@@ -128,10 +140,10 @@ class VersionedTable:
             if schema is None:
                 raise FileNotFoundError(f"no committed version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+        path = f"{self.root}/{version}"
         if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{self.root}/{version}")
+            return self.spark.read.schema(schema).parquet(path)
+        return read_written(self.spark, path, self.commits()[-1].schema)
 
     def write(self, df: DataFrame, partition_by: str | None = None, cluster_by: Sequence[str] = (),
               note: str | None = None, check=None) -> str:
@@ -144,11 +156,13 @@ class VersionedTable:
         seq = (log[-1].seq + 1) if log else 1
         version = f"v{seq:06d}-{uuid.uuid4().hex[:8]}"
         write_partitioned(df, f"{self.root}/{version}", partition_by, cluster_by)
+        # Reading gives the partition column last.
+        schema = df.select(*[c for c in df.columns if c != partition_by], *[partition_by] * bool(partition_by)).schema.json()
         if check is not None:
-            check(self.spark.read.parquet(f"{self.root}/{version}"))
+            check(read_written(self.spark, f"{self.root}/{version}", schema))
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        append_json_log(self.spark, self.log_path, [(seq, version, now, note)], COMMIT_SCHEMA)
-        self._log = log + [T.Row(seq=seq, version=version, committed_at=now, note=note)]
+        append_json_log(self.spark, self.log_path, [(seq, version, now, note, schema)], COMMIT_SCHEMA)
+        self._log = log + [T.Row(seq=seq, version=version, committed_at=now, note=note, schema=schema)]
         return version
 
 
