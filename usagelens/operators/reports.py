@@ -129,6 +129,24 @@ def ai_feature_usage(resolved: DataFrame, as_of: dt.date | str, days: int = 30)
         ratio_half_up(F.col("events"), F.col("orgs"), 2).alias("events_per_org"))
 
 
+def ai_feature_retention(resolved: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Share of organizations using an AI feature in a month that use it again the next.
+
+    Covers months whose following month ended before ``as_of``. A return in a
+    later month doesn't count.
+    """
+    used = (resolved.where((F.col("is_ai_event") == 1) & F.col("activity_date").isNotNull())
+            .select(feature_of(F.col("event")).alias("feature"), "org_id", month_start(F.col("activity_date")).alias("month_start"))
+            .distinct())
+    months = Window.partitionBy("feature", "org_id").orderBy("month_start")
+    again = F.lead("month_start").over(months) == F.add_months("month_start", 1)
+    return (used.withColumn("_again", F.coalesce(again, F.lit(False)))
+            .where(F.add_months("month_start", 2) <= as_date(as_of))
+            .groupBy("feature", "month_start")
+            .agg(F.count(F.lit(1)).alias("orgs"), F.count_if("_again").alias("retained_orgs"))
+            .withColumn("retention", ratio_half_up(F.col("retained_orgs"), F.col("orgs"), 4)))
+
+
 def adoption_tier_distribution(adoption: DataFrame) -> DataFrame:
     """Organizations, ARR and mean score per AI adoption tier."""
     tenths = F.round(F.col("effective_adoption_score") * 10).cast("long")

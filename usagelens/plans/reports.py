@@ -66,6 +66,11 @@ def ai_feature_usage(spark: SparkSession, location: str, as_of: Day = DEFAULT_AS
     return reports.ai_feature_usage(Marts(spark, location).resolved, as_of, days)
 
 
+def ai_feature_retention(spark: SparkSession, location: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """How many organizations return to an AI feature in the month after they used it."""
+    return reports.ai_feature_retention(Marts(spark, location).resolved, as_of)
+
+
 def adoption_tier_distribution(spark: SparkSession, location: str,
                                as_of: Day = DEFAULT_AS_OF) -> DataFrame:
     """Organizations and ARR per AI adoption tier."""
