@@ -11,10 +11,9 @@ The search narrows in three steps.
    sets can't share more than the sum of the smaller counts, and a node of the
    tree is skipped when its largest counts can't reach the overlap needed.
    Candidates are compared exactly unless a chain of links joins them already.
-3. Sets that share a key but not a home go through the same bound, then an exact
-   comparison: first the most promising pairs between any two groups that links
-   have formed, then all pairs of groups that are still apart. This also makes up
-   for homes split because they were large.
+   Sets that share a key with sets they haven't met move to a further home, a few times.
+3. The few that still share a key without having met go through the same bound as
+   pairs, then an exact comparison. This also makes up for homes split because they were large.
 
 Equal sets are one from the start, so copies cost no comparisons.
 """
@@ -36,7 +35,7 @@ from usagelens.session import fresh_dir
 N = 5
 FANOUT = 32
 HOME_SETS = 20_000
-FIRST_PAIRS = 4
+HOMES = 4
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,12 +139,22 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
     return len(np.intersect1d(a, b, assume_unique=True))
 
 
-def link_sets(sets: Sequence[np.ndarray], vectors: Sequence[np.ndarray]) -> np.ndarray:
-    """A number per set, equal for sets that a chain of links joins."""
-    labels, near = np.arange(len(sets)), Candidates(vectors, np.array([len(s) for s in sets]))
+def _met(places: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    """Which of the other sets have been in one place with set ``i`` before."""
+    return (places[others] == places[i]).any(axis=1)
+
+
+def link_sets(sets: Sequence[np.ndarray], labels: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The labels, made equal for sets that a chain of links joins.
+
+    ``places`` has a row per set: where it has been compared before.
+    """
+    labels = labels.copy()
+    near = Candidates([count_vector(s) for s in sets], np.array([len(s) for s in sets]))
     for i in near.order:
         waiting = near.before(i)
         waiting = waiting[labels[waiting] != labels[i]]
+        waiting = waiting[~_met(places, i, waiting)]
         while len(waiting):
             j, waiting = waiting[0], waiting[1:]
             if enough(overlap(sets[i], sets[j]), len(sets[i]), len(sets[j])):
@@ -202,14 +211,21 @@ def document_keys(docs: DataFrame) -> DataFrame:
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:
-    """The (key, signature) rows whose key occurs with another signature too, and with how many."""
+    """The signatures that have keys in common with others, by group of signatures.
+
+    Keys that the very same signatures have are one row each: ``key`` then names
+    that group, ``n_sets`` is its size and ``n_keys`` the number of such keys.
+    """
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def several(keys, signatures):
             same, keep = keys[1:] == keys[:-1], np.zeros(len(keys), bool)
             keep[1:] |= same
             keep[:-1] |= same
-            _, group, sizes = np.unique(keys[keep], return_inverse=True, return_counts=True)
-            return _batch(["key", "signature", "n_sets"], keys[keep], signatures[keep], sizes[group])
+            _, starts, group, sizes = np.unique(keys[keep], return_index=True, return_inverse=True, return_counts=True)
+            if not len(starts):
+                return _batch(["key", "signature", "n_sets"], *[np.zeros(0, np.int64)] * 3)
+            names = np.add.reduceat(_mix(signatures[keep].view(np.uint64)), starts).view(np.int64)
+            return _batch(["key", "signature", "n_sets"], names[group], signatures[keep], sizes[group])
 
         keys = signatures = np.zeros(0, np.int64)
         for batch in batches:
@@ -225,7 +241,8 @@ def shared_keys(rows: DataFrame) -> DataFrame:
         yield several(keys, signatures)
 
     return (rows.repartition("key").sortWithinPartitions("key", "signature")
-            .mapInArrow(shared, "key long, signature long, n_sets long"))
+            .mapInArrow(shared, "key long, signature long, n_sets long")
+            .groupBy("key", "signature").agg(F.max("n_sets").alias("n_sets"), F.count("*").alias("n_keys")))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[pa.Table]:
@@ -245,59 +262,65 @@ def _groups(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Itera
         yield pa.Table.from_batches(waiting)
 
 
+def _rows(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return np.array(lists.to_pylist(), np.int64).reshape(len(lists), -1)
+
+
 def link_homes(sets: DataFrame) -> DataFrame:
-    """Links sets (``home``, ``signature``, ``ngrams``) within their home.
+    """Links sets (``home``, ``signature``, ``label``, ``places``, ``ngrams``) within their home.
 
-    Returns per signature: ``label``, the smallest signature a chain of links
-    reaches there, ``place``, the group it was compared in, its size and counts.
+    Returns per signature: ``label`` as before, ``joined``, the smallest label that a
+    chain of links reaches there, and ``place``, the group it was compared in.
     """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, HOME_SETS):
             signatures, first = np.unique(group["signature"].to_numpy(), return_index=True)
-            ngrams = [_as_set(s) for s in group["ngrams"].take(pa.array(first)).to_pylist()]
-            vectors = [count_vector(s) for s in ngrams]
-            numbers = link_sets(ngrams, vectors) if len(ngrams) > 1 else np.zeros(1, np.int64)
-            least = np.full(len(ngrams), np.iinfo(np.int64).max)
-            np.minimum.at(least, numbers, signatures)
-            yield _batch(["signature", "label", "place", "size", "counts"], signatures, least[numbers],
-                         np.full(len(ngrams), signatures[0]), np.array([len(s) for s in ngrams]),
-                         pa.array([v.tobytes() for v in vectors], pa.binary()))
+            group = group.take(pa.array(first))
+            labels, numbers = np.unique(group["label"].to_numpy(), return_inverse=True)
+            joined = numbers
+            if len(labels) > 1:
+                joined = link_sets([_as_set(s) for s in group["ngrams"].to_pylist()], numbers, _rows(group["places"]))
+            least = np.full(len(labels), len(labels))
+            np.minimum.at(least, joined, numbers)
+            yield _batch(["signature", "label", "joined", "place"], signatures, labels[numbers], labels[least[joined]],
+                         np.full(len(signatures), signatures[0]))
 
     # Rebalancing lets adaptive execution split a home that is much larger than others.
-    spread = sets.sparkSession.sql("SELECT /*+ REBALANCE(home) */ home, signature, ngrams FROM {sets}", sets=sets)
-    return spread.sortWithinPartitions("home").mapInArrow(
-        link, "signature long, label long, place long, size long, counts binary")
+    spread = sets.sparkSession.sql(
+        "SELECT /*+ REBALANCE(home) */ home, signature, label, places, ngrams FROM {sets}", sets=sets)
+    return spread.sortWithinPartitions("home").mapInArrow(link, "signature long, label long, joined long, place long")
 
 
-def _first_of_each(labels: np.ndarray, most: int) -> np.ndarray:
-    """The positions of the first ``most`` occurrences of each label."""
-    order = np.argsort(labels, kind="stable")
-    starts = np.flatnonzero(np.append(True, np.diff(labels[order]) != 0))
-    nth = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
-    return order[nth < most]
+def open_members(shared: DataFrame, labels: DataFrame, n_places: int) -> DataFrame:
+    """The rows of ``shared`` under keys that hold several labels and whose sets have never all met."""
+    members = shared.select("key", "signature").join(labels, "signature")
+    values = {"label": F.col("label")} | {f"place{i}": F.col("places")[i] for i in range(n_places)}
+    differ = [f"least_{name} < most_{name}" for name in values]
+    bounds = [f(value).alias(f"{end}_{name}") for name, value in values.items() for f, end in ((F.min, "least"), (F.max, "most"))]
+    unmet = members.groupBy("key").agg(F.count("*").alias("n_sets"), *bounds).where(" AND ".join(differ)).select("key", "n_sets")
+    return members.join(unmet, "key")
 
 
-def candidate_pairs(rows: DataFrame, most: int | None = None) -> DataFrame:
-    """Pairs of signatures with a common key, other labels and places, whose counts allow a link.
+def candidate_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of signatures with a common key and other labels that never met and whose counts allow a link.
 
-    With ``most``, each set is paired with so many sets of each other label under a key.
+    Grouping, unlike ``repartition``, obliges adaptive execution to keep a key in one task.
     """
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            signature, label, place, size = (group[c].to_numpy() for c in ("signature", "label", "place", "size"))
-            near = Candidates([np.frombuffer(c, np.int32) for c in group["counts"].to_pylist()], size)
-            for i in range(len(size)):
-                found = near.before(i)
-                found = found[(label[found] != label[i]) & (place[found] != place[i])]
-                if most and len(found):
-                    found = found[_first_of_each(label[found], most)]
-                if len(found):
-                    ends = np.stack([signature[found], np.full(len(found), signature[i])])
-                    yield _batch(["a", "b"], ends.min(axis=0), ends.max(axis=0))
-
-    columns = ("key", "signature", "label", "place", "size", "counts")
-    return (rows.select(*columns).repartition("key").sortWithinPartitions("key")
-            .mapInArrow(pairs, "a long, b long").dropDuplicates())
+    def pairs(group: pa.Table) -> pa.Table:
+        signature, label, size = (group[c].to_numpy() for c in ("signature", "label", "size"))
+        places, ends = _rows(group["places"]), [np.zeros((2, 0), np.int64)]
+        near = Candidates([np.frombuffer(c, np.int32) for c in group["counts"].to_pylist()], size)
+        for i in range(len(size)):
+            found = near.before(i)
+            found = found[label[found] != label[i]]
+            found = found[~_met(places, i, found)]
+            ends.append(np.stack([signature[found], np.full(len(found), signature[i])]))
+        both = np.concatenate(ends, axis=1)
+        return pa.table({"a": both.min(axis=0), "b": both.max(axis=0)})
+
+    columns = ("key", "signature", "label", "places", "size", "counts")
+    return rows.select(*columns).groupBy("key").applyInArrow(pairs, "a long, b long").dropDuplicates()
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -326,7 +349,7 @@ def ngram_components(docs: DataFrame) -> DataFrame:
 
     documents = kept(document_keys(docs), "documents")
     shared = kept(shared_keys(documents.select(F.explode("keys").alias("key"), "signature")), "shared")
-    homes = shared.groupBy("signature").agg(F.max_by("key", F.struct("n_sets", "key")).alias("home"), F.count("*").alias("n_shared"))
+    homes = shared.groupBy("signature").agg(F.max_by("key", F.struct("n_sets", "key")).alias("home"), F.sum("n_keys").alias("n_shared"))
     # A similar set has at least four fifths of the size.
     needed = F.floor(F.ceil(F.col("n_shingles") * 4 / 5) / 20) + 1
     chosen = (documents.where("keys IS NOT NULL").groupBy("signature", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
@@ -336,22 +359,35 @@ def ngram_components(docs: DataFrame) -> DataFrame:
         return pa.array([s.tobytes() for block in text_blocks(texts) for s in ngram_sets(block)], pa.binary())
 
     as_sets = F.arrow_udf(sets_of, "binary", F.ArrowUDFType.SCALAR)
+    def counts_of(ngrams: pa.Array) -> pa.Array:
+        return pa.array([count_vector(_as_set(s)).tobytes() for s in ngrams.to_pylist()], pa.binary())
+
+    counts = F.arrow_udf(counts_of, "binary", F.ArrowUDFType.SCALAR)
     sets = kept(docs.select("doc_id", "text").join(chosen, "doc_id")
                 .select("home", "signature", as_sets("text").alias("ngrams")), "sets")
-    places = kept(link_homes(sets), "places")
-
-    labels = places.select("signature", "label", "place")
-    for most in (FIRST_PAIRS, None):
-        members = shared.join(labels, "signature")
-        mixed = (members.groupBy("key").agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("label", "place") for f in (F.min, F.max)])
-                 .where("min_label < max_label AND min_place < max_place").select("key"))
-        rows = members.join(mixed, "key", "left_semi").join(places.select("signature", "size", "counts"), "signature")
-        links = kept(linked(candidate_pairs(rows, most), sets.select("signature", "ngrams")), f"links-{most}")
-        ends = labels.select("signature", "label")
-        edges = links.join(ends.toDF("a", "from"), "a").join(ends.toDF("b", "to"), "b").select("from", "to")
-        roots = component_roots(edges, f"{folder}/roots-{most}").toDF("label", "root")
-        labels = kept(labels.join(roots, "label", "left")
-                      .select("signature", F.coalesce("root", "label").alias("label"), "place"), f"labels-{most}")
+    met = kept(link_homes(sets.select("*", F.col("signature").alias("label"), F.array().cast("array<long>").alias("places"))), "met-0")
+    labels = met.select("signature", F.col("joined").alias("label"), F.array("place").alias("places"))
+
+    def relabelled(edges: DataFrame, step: str) -> DataFrame:
+        roots = component_roots(edges, f"{folder}/roots-{step}").toDF("label", "root")
+        return labels.join(roots, "label", "left").select("signature", F.coalesce("root", "label").alias("label"), "places")
+
+    ngrams = sets.select("signature", "ngrams")
+    for n in range(1, HOMES):
+        further = open_members(shared, labels, n).groupBy("signature").agg(F.max_by("key", F.struct("n_sets", "key")).alias("home"))
+        met = kept(link_homes(ngrams.join(further, "signature").join(labels, "signature")), f"met-{n}")
+        # A set that stayed away was in a place of its own.
+        labels = kept(relabelled(met.where("joined < label").select("label", "joined"), str(n))
+                      .join(met.select("signature", "place"), "signature", "left")
+                      .select("signature", "label", F.concat("places", F.array(F.coalesce("place", "signature"))).alias("places")),
+                      f"labels-{n}")
+    rows = (open_members(shared, labels, HOMES)
+            .join(ngrams.select("signature", (F.length("ngrams") / 8).cast("long").alias("size"), counts("ngrams").alias("counts")),
+                  "signature"))
+    links = kept(linked(candidate_pairs(rows), ngrams), "links")
+    ends = labels.select("signature", "label")
+    labels = kept(relabelled(links.join(ends.toDF("a", "from"), "a").join(ends.toDF("b", "to"), "b").select("from", "to"), "last"),
+                  "labels")
 
     least = documents.where("signature IS NOT NULL").groupBy("signature").agg(F.min("doc_id").alias("least"))
     grouped = least.join(labels, "signature").select("signature", "label", "least")
