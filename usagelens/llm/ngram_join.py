@@ -245,51 +245,42 @@ def shared_keys(rows: DataFrame) -> DataFrame:
             .groupBy("key", "signature").agg(F.max("n_sets").alias("n_sets"), F.count("*").alias("n_keys")))
 
 
-def _groups(batches: Iterator[pa.RecordBatch], most: int | None = None) -> Iterator[pa.Table]:
-    """Rows with equal values in the first column, of batches sorted by it; at most ``most`` at a time."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(0).to_numpy()
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for start, end in zip(cuts, cuts[1:]):
-            if end == start:
-                continue
-            if waiting and (waiting[0].column(0)[0].as_py() != keys[start] or most and sum(map(len, waiting)) >= most):
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-            waiting.append(batch.slice(start, end - start))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _rows(lists: pa.ChunkedArray) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
     return np.array(lists.to_pylist(), np.int64).reshape(len(lists), -1)
 
 
+def busiest_key(members: DataFrame) -> DataFrame:
+    """Per signature its ``home``, the key that most sets have, and a ``room`` there.
+
+    A key that more than ``HOME_SETS`` sets have gets several rooms.
+    """
+    busiest = F.max(F.struct("n_sets", "key"))
+    rooms = F.ceil(F.col("top.n_sets") / HOME_SETS)
+    return (members.groupBy("signature").agg(busiest.alias("top"))
+            .select("signature", F.col("top.key").alias("home"), F.pmod("signature", rooms).alias("room")))
+
+
 def link_homes(sets: DataFrame) -> DataFrame:
-    """Links sets (``home``, ``signature``, ``label``, ``places``, ``ngrams``) within their home.
+    """Links sets (``home``, ``room``, ``signature``, ``label``, ``places``, ``ngrams``) within their room.
 
     Returns per signature: ``label`` as before, ``joined``, the smallest label that a
-    chain of links reaches there, and ``place``, the group it was compared in.
+    chain of links reaches there, and ``place``, which tells rooms apart.
     """
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, HOME_SETS):
-            signatures, first = np.unique(group["signature"].to_numpy(), return_index=True)
-            group = group.take(pa.array(first))
-            labels, numbers = np.unique(group["label"].to_numpy(), return_inverse=True)
-            joined = numbers
-            if len(labels) > 1:
-                joined = link_sets([_as_set(s) for s in group["ngrams"].to_pylist()], numbers, _rows(group["places"]))
-            least = np.full(len(labels), len(labels))
-            np.minimum.at(least, joined, numbers)
-            yield _batch(["signature", "label", "joined", "place"], signatures, labels[numbers], labels[least[joined]],
-                         np.full(len(signatures), signatures[0]))
-
-    # Rebalancing lets adaptive execution split a home that is much larger than others.
-    spread = sets.sparkSession.sql(
-        "SELECT /*+ REBALANCE(home) */ home, signature, label, places, ngrams FROM {sets}", sets=sets)
-    return spread.sortWithinPartitions("home").mapInArrow(link, "signature long, label long, joined long, place long")
+    def link(group: pa.Table) -> pa.Table:
+        signatures, first = np.unique(group["signature"].to_numpy(), return_index=True)
+        group = group.take(pa.array(first))
+        labels, numbers = np.unique(group["label"].to_numpy(), return_inverse=True)
+        joined = numbers
+        if len(labels) > 1:
+            joined = link_sets([_as_set(s) for s in group["ngrams"].to_pylist()], numbers, _rows(group["places"]))
+        least = np.full(len(labels), len(labels))
+        np.minimum.at(least, joined, numbers)
+        return pa.table({"signature": signatures, "label": labels[numbers], "joined": labels[least[joined]],
+                         "place": np.full(len(signatures), signatures[0])})
+
+    return (sets.select("home", "room", "signature", "label", "places", "ngrams").groupBy("home", "room")
+            .applyInArrow(link, "signature long, label long, joined long, place long"))
 
 
 def open_members(shared: DataFrame, labels: DataFrame, n_places: int) -> DataFrame:
@@ -349,11 +340,11 @@ def ngram_components(docs: DataFrame) -> DataFrame:
 
     documents = kept(document_keys(docs), "documents")
     shared = kept(shared_keys(documents.select(F.explode("keys").alias("key"), "signature")), "shared")
-    homes = shared.groupBy("signature").agg(F.max_by("key", F.struct("n_sets", "key")).alias("home"), F.sum("n_keys").alias("n_shared"))
+    homes = busiest_key(shared).join(shared.groupBy("signature").agg(F.sum("n_keys").alias("n_shared")), "signature")
     # A similar set has at least four fifths of the size.
     needed = F.floor(F.ceil(F.col("n_shingles") * 4 / 5) / 20) + 1
     chosen = (documents.where("keys IS NOT NULL").groupBy("signature", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-              .join(homes, "signature").where(F.col("n_shared") >= needed).select("doc_id", "signature", "home"))
+              .join(homes, "signature").where(F.col("n_shared") >= needed).select("doc_id", "signature", "home", "room"))
 
     def sets_of(texts: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for block in text_blocks(texts) for s in ngram_sets(block)], pa.binary())
@@ -364,7 +355,7 @@ def ngram_components(docs: DataFrame) -> DataFrame:
 
     counts = F.arrow_udf(counts_of, "binary", F.ArrowUDFType.SCALAR)
     sets = kept(docs.select("doc_id", "text").join(chosen, "doc_id")
-                .select("home", "signature", as_sets("text").alias("ngrams")), "sets")
+                .select("home", "room", "signature", as_sets("text").alias("ngrams")), "sets")
     met = kept(link_homes(sets.select("*", F.col("signature").alias("label"), F.array().cast("array<long>").alias("places"))), "met-0")
     labels = met.select("signature", F.col("joined").alias("label"), F.array("place").alias("places"))
 
@@ -374,7 +365,7 @@ def ngram_components(docs: DataFrame) -> DataFrame:
 
     ngrams = sets.select("signature", "ngrams")
     for n in range(1, HOMES):
-        further = open_members(shared, labels, n).groupBy("signature").agg(F.max_by("key", F.struct("n_sets", "key")).alias("home"))
+        further = busiest_key(open_members(shared, labels, n))
         met = kept(link_homes(ngrams.join(further, "signature").join(labels, "signature")), f"met-{n}")
         # A set that stayed away was in a place of its own.
         labels = kept(relabelled(met.where("joined < label").select("label", "joined"), str(n))
