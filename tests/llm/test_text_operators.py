@@ -105,6 +105,19 @@ def test_ngram_groups_equal_all_pairs(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_sets_that_drift_apart_link_as_all_pairs_do():
+    grams = np.sort(np.random.default_rng(1).integers(0, 1 << 60, 900, dtype=np.uint64))
+    order = np.random.default_rng(2).permutation(900)
+    starts = [0, 10, 20, 30, 90, 100, 110, 400, 410]
+    sets = [np.sort(grams[order[start:start + 200]]) for start in starts]
+    apart = np.zeros((len(sets), 0), np.int64)
+    found = ngram_join.link_sets(sets, np.arange(len(sets)), apart)
+    assert [len(set(found[part])) for part in (slice(0, 4), slice(4, 7), slice(7, 9))] == [1, 1, 1]
+    assert len(set(found)) == 3
+    met = np.zeros((len(sets), 1), np.int64)  # all have been compared before
+    assert len(set(ngram_join.link_sets(sets, np.arange(len(sets)), met))) == len(sets)
+
+
 def test_count_tree_misses_no_similar_set():
     draw = np.random.default_rng(0)
     base = draw.integers(0, 1 << 60, 300, dtype=np.uint64)
