@@ -390,7 +390,19 @@ def ngram_components(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the smallest id stays."""
-    components = ngram_components(docs)
-    kept = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id").dropDuplicates()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows of ``docs`` without near duplicates: of each group one row with the smallest id stays.
+
+    Rows are told apart by a number of their own, since ids may repeat or be null. It is
+    written with them, so that repeated tasks agree. Texts without words are copies only
+    if their ids are equal.
+    """
+    spark, path = docs.sparkSession, f"{fresh_dir(docs.sparkSession, 'numbered')}/rows"
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
+    components = ngram_components(numbered.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = (numbered.select("_row", "doc_id").join(components, "_row")
+            .groupBy(F.when(~by_id, F.col("component_id")).alias("component"), F.when(by_id, F.col("doc_id")).alias("id"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")).select("first._row"))
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
