@@ -228,10 +228,24 @@ def test_model_beats_single_words_on_held_out_texts(spark):
     assert found and sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
-def test_class_probabilities_sum_to_one():
+def test_model_learns_which_word_follows(spark):
+    # All words are of one length and ending, so only the words themselves tell what follows.
+    draw, texts = random.Random(5), []
+    for _ in range(400):
+        at = draw.randrange(30)
+        texts.append(" ".join(f"w{(at + k) % 30:02}ing" for k in range(60)))
+    found = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("held_out").collect()
+    per_token = [sum(getattr(r, c) for r in found) / sum(r.n_tokens for r in found) for c in ("score", "base_score")]
+    assert per_token[0] > -0.3 and per_token[1] < -1.4
+
+
+def test_unit_probabilities_sum_to_one():
     draw = np.random.default_rng(0)
-    logs = language_model.train(np.arange(0, 64 ** 3, 997), draw.integers(1, 9, 263), steps=5)
-    assert np.allclose((10 ** logs).sum(axis=-1), 1)
+    network = language_model.Network(draw.integers(1, 90, 263))
+    network.learn(draw.integers(0, 263, (3, 5000), dtype=np.int32), draw)
+    for two, one in ((0, 0), (5, 262), (100, 7)):
+        logs = network.log_probabilities(np.stack([np.full(263, two), np.full(263, one), np.arange(263)]))
+        assert np.isclose((10 ** logs).sum(), 1, atol=1e-4)
 
 
 def test_main_text_leaves_out_the_rest():

@@ -1,19 +1,21 @@
 """Text probabilities from a log-bilinear language model.
 
-Words fall into ``CLASSES`` classes by their letters alone: short words by the
-whole word, longer ones by their ending. A neural model gives the next class from
-the two classes before it; the word's share of its class comes from its count in
-the corpus. So probabilities are normalised over all words, new ones included,
-while the network stays small enough for one machine.
-
-Counts of words and of class triples cover the whole training text and are made
-by Spark. The network learns from the triples, of which there are at most
-``CLASSES`` ** 3, by noise-contrastive estimation in numpy. A matrix product then
-gives the normalised log-probabilities after every context.
+The vocabulary holds the commonest words and grows with the corpus. All other words
+share the ``ENDINGS`` units before it, by their letters: short words by the whole
+word, longer ones by their ending. A neural model gives the next unit from the two
+units before it; a rare word's share of its unit comes from its count in the corpus.
+So probabilities are normalised over all words, new ones included.
+
+The network learns from every training text by noise-contrastive estimation. Tasks
+train on their own texts, and their weights are averaged between rounds. Units are
+numbered by frequency and dealt to groups of neighbours: the model gives the group,
+then the unit within it, so normalising takes two short sums instead of one over the
+vocabulary.
 """
 
 from __future__ import annotations
 
+import copy
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -29,38 +31,36 @@ from pyspark.sql import functions as F
 from usagelens.llm.words import text_blocks
 from usagelens.session import fresh_dir
 
-CLASSES = 64
+ENDINGS = 64
 END = b"\n"  # can't be a word
-END_CLASS = 0
+END_UNIT = 0
 SMOOTHING = 0.1
 FREQUENT_WORDS = 1 << 18
-WORD_ROW, TRIPLE_ROW = 0, 1
-
-
-def word_class(word: bytes) -> int:
-    """The class of a word; class 0 is kept for the end of a text."""
+LEAST_COUNT = 5  # of a word in the vocabulary
+WIDTH = 32
+BATCH = 1024
+N_NOISE = 128
+RATE = 0.1
+ROUNDS = 4
+LEAST_SEEN = 1 << 21  # tokens; smaller corpora are gone through several times
+PART_ROWS = 4096
+
+
+def word_ending(word: bytes) -> int:
+    """The unit of a word outside the vocabulary; unit 0 is kept for the end of a text."""
     if word == END:
-        return END_CLASS
-    return 1 + zlib.crc32(word if len(word) <= 3 else b"-" + word[-2:]) % (CLASSES - 1)
+        return END_UNIT
+    return 1 + zlib.crc32(word if len(word) <= 3 else b"-" + word[-2:]) % (ENDINGS - 1)
 
 
 @dataclass
 class Tokens:
-    """The tokens of some texts: the text of each, its number among the distinct words, and their hashes and classes."""
+    """The tokens of some texts: the text of each, its number among the distinct words, and their hashes and endings."""
 
     owner: np.ndarray
     codes: np.ndarray
     hashes: np.ndarray
-    classes: np.ndarray
-
-    def triples(self) -> np.ndarray:
-        """Each token's class with the two before it in its text; ends stand before the first."""
-        now, same = self.classes[self.codes], np.zeros(len(self.codes) + 2, bool)
-        padded = np.concatenate([[END_CLASS] * 2, now])
-        same[3:] = self.owner[1:] == self.owner[:-1]
-        one_back = np.where(same[2:], padded[1:-1], END_CLASS)
-        two_back = np.where(same[2:] & same[1:-1], padded[:-2], END_CLASS)
-        return (two_back * CLASSES + one_back) * CLASSES + now
+    endings: np.ndarray
 
 
 def tokenize(texts: Sequence[bytes]) -> Tokens:
@@ -70,65 +70,146 @@ def tokenize(texts: Sequence[bytes]) -> Tokens:
     codes = [np.fromiter(map(numbers.__getitem__, [*text.lower().split(), END]), np.int64) for text in texts]
     return Tokens(np.repeat(np.arange(len(texts)), [len(c) for c in codes]), np.concatenate(codes),
                   np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers)).view(np.int64),
-                  np.fromiter(map(word_class, numbers), np.int64, len(numbers)))
-
+                  np.fromiter(map(word_ending, numbers), np.int64, len(numbers)))
 
-def _rows(names: str, *columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names.split())
 
-
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """Counts of words (by hash, with their class) and of class triples in all texts."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Counts of all words, by hash, with their ending."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        triples = np.zeros(CLASSES ** 3, np.int64)
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 tokens = tokenize(block)
-                triples += np.bincount(tokens.triples(), minlength=len(triples))
-                kind = np.full(len(tokens.hashes), WORD_ROW)
-                yield _rows("kind item class n", kind, tokens.hashes, tokens.classes, np.bincount(tokens.codes))
-        seen = np.flatnonzero(triples)
-        yield _rows("kind item class n", np.full(len(seen), TRIPLE_ROW), seen, seen % CLASSES, triples[seen])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (tokens.hashes, tokens.endings, np.bincount(tokens.codes))],
+                                                 names=["item", "ending", "n"])
+
+    return (docs.select("text").mapInArrow(count, "item long, ending long, n long")
+            .groupBy("item", "ending").agg(F.sum("n").alias("n")))
+
+
+def vocabulary_size(n_tokens: int) -> int:
+    """Words in the vocabulary at most: new words come with about the root of the text's length."""
+    return 4 * int(n_tokens ** 0.5)
 
-    return (docs.select("text").mapInArrow(count, "kind long, item long, class long, n long")
-            .groupBy("kind", "item", "class").agg(F.sum("n").alias("n")))
 
+def with_contexts(texts: Sequence[bytes]) -> np.ndarray:
+    """Rows of units two back, one back and now, for the units of some texts; ends stand before the first."""
+    start = np.full(2, END_UNIT, np.int32)
+    units = [np.concatenate([start, np.frombuffer(text, np.int32)]) for text in texts]
+    return np.concatenate([np.zeros((3, 0), np.int32), *[np.stack([u[:-2], u[1:-1], u[2:]]) for u in units]], axis=1)
 
-def train(triples: np.ndarray, counts: np.ndarray, width: int = 24, steps: int = 1500, batch: int = 2048,
-          n_noise: int = 16, rate: float = 0.15, seed: int = 1) -> np.ndarray:
-    """Log10 probabilities of each class (last axis) after each pair of classes.
 
-    The score of a class is the product of its vector with a prediction that is
-    bilinear in the vectors of the two classes before it. Training tells observed
-    classes from noise drawn by frequency; at the end scores are normalised.
+class Network:
+    """Weights of the model, one row each for a unit two back, one back and next, then for a group of units.
+
+    The score of a unit or group is the product of its row with the sum of the two
+    rows before it, whose last place is 1.
+    """
+
+    def __init__(self, counts: np.ndarray, seed: int = 1):
+        self.n_units = len(counts)
+        self.group_size = int(np.ceil(len(counts) ** 0.5))
+        of_groups = np.add.reduceat(counts, np.arange(0, len(counts), self.group_size))
+        shares = [(n + 1) / (n + 1).sum() for n in (counts, of_groups)]
+        self.log_shares = [np.log(share).astype(np.float32) for share in shares]
+        self.noise_up_to = [np.cumsum(share) for share in shares]
+        self.weights = np.random.default_rng(seed).normal(0, 0.1, (3 * len(counts) + len(of_groups), WIDTH + 1)).astype(np.float32)
+        self.weights[2 * len(counts):, -1] = np.concatenate(self.log_shares)
+        self.squares = np.full(len(self.weights), 1e-2, np.float32)
+
+    def predicted(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
+        found = self.weights[two] + self.weights[self.n_units + one]
+        found[:, -1] = 1
+        return found
+
+    def learn(self, tokens: np.ndarray, rng: np.random.Generator) -> None:
+        """One pass over columns of ``with_contexts``, in random order."""
+        order = rng.permutation(tokens.shape[1])
+        for at in range(0, len(order), BATCH):
+            two, one, now = tokens[:, order[at:at + BATCH]]
+            predicted = self.predicted(two, one)
+            back, rows, gradients = np.zeros_like(predicted), [two, self.n_units + one], []
+            # Observed units, and then groups, are told from noise drawn by frequency.
+            for observed, first, log_share, up_to in zip(
+                    (now, now // self.group_size), (2 * self.n_units, 3 * self.n_units), self.log_shares, self.noise_up_to):
+                noise = np.minimum(np.searchsorted(up_to, rng.random(N_NOISE), "right"), len(up_to) - 1)
+                own, others = self.weights[first + observed], self.weights[first + noise]
+                log_noise = np.float32(np.log(N_NOISE)) + log_share
+                missed = -1 / (1 + np.exp(np.einsum("bd,bd->b", predicted, own) - log_noise[observed]))[:, None]
+                taken = 1 / (1 + np.exp(log_noise[noise] - predicted @ others.T))
+                back += missed * own + taken @ others
+                rows += [first + observed, first + noise]
+                gradients += [missed * predicted, taken.T @ predicted]
+            back[:, -1] = 0
+            self._step(np.concatenate(rows), np.concatenate([back, back, *gradients]))
+
+    def _step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        rows, gradients = rows[starts], np.add.reduceat(gradients[order], starts)
+        self.squares[rows] += (gradients ** 2).mean(axis=1)
+        self.weights[rows] -= RATE * gradients / np.sqrt(self.squares[rows])[:, None]
+
+    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
+        """Log10 probability of each unit after the two before it."""
+        found = np.zeros(tokens.shape[1])
+        units, groups = self.weights[2 * self.n_units:3 * self.n_units], self.weights[3 * self.n_units:]
+        for at in range(0, len(found), 16 * BATCH):
+            two, one, now = tokens[:, at:at + 16 * BATCH]
+            group, part = now // self.group_size, found[at:at + 16 * BATCH]
+            order = np.argsort(group, kind="stable")
+            predicted, edges = self.predicted(two, one)[order], np.append(0, np.cumsum(np.bincount(group, minlength=len(groups))))
+            logs = _normalised(predicted @ groups.T, group[order])
+            for g in np.flatnonzero(np.diff(edges)):
+                inside, first = slice(edges[g], edges[g + 1]), g * self.group_size
+                logs[inside] += _normalised(predicted[inside] @ units[first:first + self.group_size].T, now[order[inside]] - first)
+            part[order] = logs / np.log(10)
+        return found
+
+
+def _normalised(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log probability of the chosen column in each row."""
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores[np.arange(len(scores)), chosen] - np.log(np.exp(scores).sum(axis=1))
+
+
+def train(texts: DataFrame, counts: np.ndarray) -> Network:
+    """A network that has learned from all ``texts``, whose column ``units`` holds the units of each.
+
+    Each round takes other texts. A row's average weighs each task by how much it
+    learned about that row. Tasks are large enough that their weights take no more
+    room than the texts they learn from.
     """
-    rng, total = np.random.default_rng(seed), counts.sum()
-    share = (np.bincount(triples % CLASSES, counts, CLASSES) + 1) / (total + CLASSES)
-    context = [rng.normal(0, 0.1, (CLASSES, width)) for _ in range(2)]  # the class vectors times their position's matrix
-    output, bias = rng.normal(0, 0.1, (CLASSES, width)), np.log(share)
-    squares = [np.full_like(p, 1e-2) for p in (*context, output, bias)]
-    seen_up_to, noise_up_to = np.cumsum(counts) / max(total, 1), np.cumsum(share)
-    for _ in range(steps if total else 0):
-        drawn = triples[np.minimum(np.searchsorted(seen_up_to, rng.random(batch), "right"), len(triples) - 1)]
-        noise = np.minimum(np.searchsorted(noise_up_to, rng.random((batch, n_noise)), "right"), CLASSES - 1)
-        two, one, now = drawn // CLASSES ** 2, drawn // CLASSES % CLASSES, drawn % CLASSES
-        classes = np.column_stack([now, noise])
-        predicted, vectors = context[0][two] + context[1][one], output[classes]
-        margin = np.einsum("bd,bkd->bk", predicted, vectors) + bias[classes] - np.log(n_noise * share[classes])
-        error = 1 / (1 + np.exp(-margin))
-        error[:, 0] -= 1
-        back = np.einsum("bk,bkd->bd", error, vectors)
-        # Sums over equal classes, as products with indicator matrices.
-        cells = np.arange(batch)[:, None] * CLASSES + classes
-        chosen = np.bincount(cells.ravel(), error.ravel(), batch * CLASSES).reshape(batch, CLASSES)
-        gradients = [np.eye(CLASSES)[two].T @ back, np.eye(CLASSES)[one].T @ back, chosen.T @ predicted, chosen.sum(axis=0)]
-        for parameter, gradient, square in zip((*context, output, bias), gradients, squares):
-            gradient /= batch
-            square += gradient ** 2
-            parameter -= rate * gradient / np.sqrt(square)
-    scores = (context[0][:, None] + context[1][None]) @ output.T + bias
-    scores -= scores.max(axis=-1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(axis=-1, keepdims=True))) / np.log(10)
+    network, total = Network(counts), int(counts.sum())
+    passes = -(-LEAST_SEEN // max(total, 1))
+    tasks = max(1, total // (ROUNDS * network.weights.size))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rng = copy.deepcopy(network), np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            tokens = with_contexts(batch.column(0).to_pylist())
+            for _ in range(passes):
+                own.learn(tokens, rng)
+        gained = own.squares - network.squares
+        for part in range(0, len(gained), PART_ROWS):
+            rows = slice(part, part + PART_ROWS)
+            sums = np.column_stack([gained[rows], own.weights[rows] * gained[rows, None]])
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([sums.tobytes()])], names=["part", "sums"])
+
+    def add(group: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(s.as_py(), np.float32) for s in group["sums"])
+        return pa.table({"part": group["part"][:1], "sums": pa.array([sums.tobytes()])})
+
+    for number in range(ROUNDS if total else 0):
+        learned = (texts.where(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == number).select("units").coalesce(tasks)
+                   .mapInArrow(learn, "part long, sums binary").groupBy("part").applyInArrow(add, "part long, sums binary").collect())
+        for part, sums in learned:
+            sums = np.frombuffer(sums, np.float32).reshape(-1, WIDTH + 2)
+            rows = part + np.flatnonzero(sums[:, 0] > 0)
+            sums = sums[rows - part]
+            network.weights[rows] = sums[:, 1:] / sums[:, :1]
+            network.squares[rows] += sums[:, 0]
+    return network
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -145,59 +226,76 @@ def score_texts(docs: DataFrame) -> DataFrame:
     words go to every task; the others are looked up by a join.
     """
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "language-model")
-    counts = corpus_counts(docs.where(~held_out()))
-    counts.write.parquet(f"{folder}/counts")
-    counts = spark.read.schema(counts.schema).parquet(f"{folder}/counts")
-    words = counts.where(F.col("kind") == WORD_ROW)
-    triples = counts.where(F.col("kind") == TRIPLE_ROW).select("item", "n").orderBy("item").toPandas()
-    log_share = train(triples["item"].to_numpy(np.int64), triples["n"].to_numpy(np.int64)).astype(np.float32).ravel()
-
-    by_class = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
-    class_mass = np.full(CLASSES, SMOOTHING)
-    class_mass[by_class["class"]] += by_class["n"] + SMOOTHING * by_class["distinct"]
-    n_train, n_distinct = int(by_class["n"].sum()), int(by_class["distinct"].sum())
+    words = word_counts(docs.where(~held_out()))
+    words.write.parquet(f"{folder}/counts")
+    words = spark.read.schema(words.schema).parquet(f"{folder}/counts")
+    by_ending = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
+    n_train, n_distinct = int(by_ending["n"].sum()), int(by_ending["distinct"].sum())
     mass = n_train + SMOOTHING * (n_distinct + 1)
 
-    common = words.orderBy(F.desc("n"), "item").limit(FREQUENT_WORDS).select("item", "n").toPandas().sort_values("item")
-    common_words, common_counts = common["item"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = vocabulary_size(n_train)
+    common = words.orderBy(F.desc("n"), "item").limit(max(FREQUENT_WORDS, size)).toPandas()
+    # The end has a unit of its own already.
+    chosen = np.flatnonzero((common["n"] >= LEAST_COUNT) & (common["ending"] != END_UNIT))[:size]
+    common_units = common["ending"].to_numpy(np.int32, copy=True)
+    unit_counts, unit_words = np.zeros(ENDINGS + len(chosen)), np.zeros(ENDINGS + len(chosen))
+    unit_counts[by_ending["ending"]], unit_words[by_ending["ending"]] = by_ending["n"], by_ending["distinct"]
+    np.subtract.at(unit_counts, common_units[chosen], common["n"].to_numpy()[chosen])
+    np.subtract.at(unit_words, common_units[chosen], 1)
+    common_units[chosen] = ENDINGS + np.arange(len(chosen))
+    unit_counts[ENDINGS:], unit_words[ENDINGS:] = common["n"].to_numpy()[chosen], 1
+    # New words have a share of the endings only.
+    log_mass = np.log10(unit_counts + SMOOTHING * (unit_words + (np.arange(len(unit_words)) < ENDINGS)))
+
+    by_item = np.argsort(common["item"].to_numpy(np.int64))
+    common_words, common_counts = common["item"].to_numpy(np.int64)[by_item], common["n"].to_numpy(np.int64)[by_item]
+    common_units = common_units[by_item]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             at = 0
             for block in text_blocks(batch.column(2)):
                 tokens, size = tokenize(block), len(block)
-                found, logs = np.zeros(len(tokens.hashes), bool), np.zeros(len(tokens.hashes))
+                found, logs, units = np.zeros(len(tokens.hashes), bool), np.zeros(len(tokens.hashes)), tokens.endings.astype(np.int32)
                 if len(common_words):
                     place = np.minimum(np.searchsorted(common_words, tokens.hashes), len(common_words) - 1)
                     found = common_words[place] == tokens.hashes
                     logs = np.where(found, np.log10(common_counts[place] + SMOOTHING), 0)
-                in_class = log_share[tokens.triples()] - np.log10(class_mass)[tokens.classes[tokens.codes]]
-                known, of_known, of_class = (np.bincount(tokens.owner, weights, size)
-                                             for weights in (found[tokens.codes], logs[tokens.codes], in_class))
-                rare = ~found[tokens.codes]
+                    units = np.where(found, common_units[place], units)
+                known, of_known, of_units = (np.bincount(tokens.owner, weights[tokens.codes], size) for weights in (found, logs, log_mass[units]))
+                rare, lengths = ~found[tokens.codes], np.bincount(tokens.owner, minlength=size)
                 ends = np.append(0, np.cumsum(np.bincount(tokens.owner[rare], minlength=size)))
+                in_texts = np.split(units[tokens.codes], np.cumsum(lengths)[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(size)), batch.column(0).slice(at, size), batch.column(1).slice(at, size),
-                     pa.array(np.bincount(tokens.owner, minlength=size)), pa.array(known.astype(np.int64)),
-                     pa.array(of_known), pa.array(of_class),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens.hashes[tokens.codes[rare]]))],
-                    names=["row", "doc_id", "held_out", "n_tokens", "known", "log_counts", "class_score", "rare"])
+                     pa.array(lengths), pa.array(known.astype(np.int64)), pa.array(of_known), pa.array(of_units),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens.hashes[tokens.codes[rare]])),
+                     pa.array([u.tobytes() for u in in_texts], pa.binary())],
+                    names=["row", "doc_id", "held_out", "n_tokens", "known", "log_counts", "log_units", "rare", "units"])
                 at, row = at + size, row + size
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
-        score, f"row long, doc_id {kind}, held_out boolean, n_tokens long, known long, log_counts double, "
-               "class_score double, rare array<long>")
-    scored.write.parquet(f"{folder}/scored")
-    scored = spark.read.schema(scored.schema).parquet(f"{folder}/scored")
-
-    looked_up = scored.select("row", F.explode("rare").alias("item")).join(words.select("item", "n"), "item", "left")
+    encoded = docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
+        encode, f"row long, doc_id {kind}, held_out boolean, n_tokens long, known long, log_counts double, "
+                "log_units double, rare array<long>, units binary")
+    encoded.write.parquet(f"{folder}/encoded")
+    encoded = spark.read.schema(encoded.schema).parquet(f"{folder}/encoded")
+    network = train(encoded.where("NOT held_out"), unit_counts)
+
+    def score(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        logs = network.log_probabilities(with_contexts(texts))
+        return pa.array(np.bincount(np.repeat(np.arange(len(texts)), [len(t) // 4 for t in texts]), logs, len(texts)))
+
+    looked_up = encoded.select("row", F.explode("rare").alias("item")).join(words.select("item", "n"), "item", "left")
     rare_sums = looked_up.groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"))
     all_logs = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.drop("rare").join(rare_sums, "row", "left").select(
+    scored = encoded.select("row", "doc_id", "held_out", "n_tokens", "known", "log_counts", "log_units",
+                            F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR)("units").alias("unit_score"))
+    return scored.join(rare_sums, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (all_logs - F.col("n_tokens") * float(np.log10(mass))).alias("base_score"),
-        (all_logs + F.col("class_score")).alias("score"))
+        (all_logs - F.col("log_units") + F.col("unit_score")).alias("score"))
