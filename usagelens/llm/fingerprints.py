@@ -90,7 +90,7 @@ def within_radius(prints: DataFrame, radius: int = 3) -> DataFrame:
             .select("f0", "f1", "g0", "g1", "distance").dropDuplicates())
 
 
-def _rank_bucket(docs: DataFrame, key: str) -> Column:
+def rank_bucket(docs: DataFrame, key: str) -> Column:
     """A number that rises with the key, shared by about ``BUCKET_ROWS`` rows.
 
     Between its quantiles, of which there are ``QUANTILES``, the key is taken to be spread evenly.
@@ -115,7 +115,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """
     chosen = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("bucket").orderBy(F.desc("doc_id"), "text")
-    ordered = (chosen.withColumn("bucket", _rank_bucket(docs, "doc_id"))
+    ordered = (chosen.withColumn("bucket", rank_bucket(docs, "doc_id"))
                .withColumn("place", F.row_number().over(order)).withColumn("next_text", F.lead("text").over(order)))
     first = ordered.where("place = 1").select(F.col("bucket").alias("next_bucket"), F.col("text").alias("first_text"))
     falling = Window.partitionBy(F.lit(0)).orderBy(F.desc("bucket"))
