@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagelens.llm import (fingerprints, language_model, mixing, ngram_join, packing, page_text, quality_rules,
-                           token_counts, token_files)
+from usagelens.llm import (decontamination, fingerprints, language_model, mixing, ngram_join, packing, page_text,
+                           quality_rules, token_counts, token_files)
 from usagelens.llm.tokenizing import tokenizer_path
 
 
@@ -56,3 +56,8 @@ def fingerprint_sensitivity(spark: SparkSession, location: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     """The probability of every document under a model of the corpus."""
     return language_model.score_texts(_read(spark, location))
+
+
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document also stands in the benchmark."""
+    return decontamination.contamination(_read(spark, location), _read(spark, location, "benchmark"))
