@@ -24,6 +24,8 @@ from usagelens.sinks.tables import keep
 LEVELS = 8
 BLOCK = 2 ** LEVELS
 WIDTH = 64  # characters of a hash
+# Parts in which the rows of one partition meet its size.
+SPREAD = 64
 
 
 def row_hash(columns: Sequence[str | Column]) -> Column:
@@ -105,7 +107,8 @@ def merkle_manifest(rows: DataFrame, columns: Sequence[str], partition: str, key
     placed = with_position(leaves, [F.col("tree"), F.col("key").asc_nulls_first(), F.col("node")], "place")
     trees = placed.groupBy("tree").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     largest = trees.agg(F.max("size")).first()[0]
-    placed = placed.join(trees, "tree").select("tree", "size", (F.col("place") - F.col("first")).alias("position"), "node", "row")
+    parts = trees.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    placed = placed.withColumn("part", (F.col("place") % SPREAD).cast("int")).join(parts, ["tree", "part"]).select("tree", "size", (F.col("place") - F.col("first")).alias("position"), "node", "row")
 
     def join_trees(roots: DataFrame) -> DataFrame:
         one = with_position(roots, [F.col("tree")], "place")
