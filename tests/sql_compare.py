@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("product_events", "app_users", "organizations", "crm_accounts")
+TABLES = ("product_events", "app_users", "organizations", "crm_accounts", "crm_renewals", "support_tickets")
 
 
 def duckdb_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -391,3 +391,30 @@ def ai_adoption_by_segment(adoption: DataFrame, accounts: DataFrame) -> DataFram
         F.sum("arr").alias("arr"))
     return agg.select("segment", "orgs", "champions", "adopters", "growing", "at_risk",
                       ratio_half_up(F.col("_tenths"), F.col("_scored") * 10, 2).alias("avg_score"), "arr")
+
+
+def usage_concentration(resolved: DataFrame, as_of: dt.date | str, days: int = 30) -> DataFrame:
+    """Whether an organization's usage rests on one person or spreads over the team.
+
+    ``users_for_half`` is the fewest people who made at least half of the events.
+    It comes from each organization's histogram of events per person: its rows
+    are distinct counts, whose number grows at most with the root of the events,
+    so no window holds all people of a large organization. System actors don't count.
+    """
+    people = in_window(resolved, as_of, days).where(~F.col("distinct_id").startswith(SYSTEM_ACTOR_PREFIX))
+    per_person = people.groupBy("org_id", "distinct_id").agg(F.count(F.lit(1)).alias("n"))
+    histogram = per_person.groupBy("org_id", "n").agg(F.count(F.lit(1)).alias("people"), F.min("distinct_id").alias("first_id"))
+    most_first = Window.partitionBy("org_id").orderBy(F.col("n").desc())
+    before = most_first.rowsBetween(Window.unboundedPreceding, -1)
+    made = F.col("people") * F.col("n")
+    steps = histogram.select(
+        "*", F.sum(made).over(Window.partitionBy("org_id")).alias("events"),
+        F.coalesce(F.sum(made).over(before), F.lit(0)).alias("events_before"),
+        F.coalesce(F.sum("people").over(before), F.lit(0)).alias("people_before"))
+    missing = F.ceil(F.col("events") / 2) - F.col("events_before")
+    reached = F.when((missing > 0) & (missing <= made), F.col("people_before") + F.ceil(missing / F.col("n")))
+    top = F.max(F.struct("n", "first_id"))
+    return steps.groupBy("org_id").agg(
+        F.sum("people").alias("users"), F.max("events").alias("events"), top.alias("top"), F.max(reached).alias("users_for_half")).select(
+        "org_id", "users", "events", F.col("top.first_id").alias("top_user_id"),
+        ratio_half_up(F.col("top.n"), F.col("events"), 4).alias("top_user_share"), "users_for_half")

@@ -358,3 +358,8 @@ def ai_adoption_by_segment(spark: SparkSession, location: str, as_of: Day = DEFA
     """AI adoption tiers and mean score per CRM segment."""
     marts = Marts(spark, location, as_of=as_of)
     return reports.ai_adoption_by_segment(marts.adoption, marts.sources.accounts)
+
+
+def usage_concentration(spark: SparkSession, location: str, as_of: Day = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Whether each organization's usage rests on one power user or spreads across the team."""
+    return reports.usage_concentration(Marts(spark, location).resolved, as_of, days)

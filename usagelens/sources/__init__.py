@@ -6,6 +6,8 @@ from usagelens.sources.readers import (
     read_accounts,
     read_events,
     read_organizations,
+    read_renewals,
+    read_tickets,
     read_users,
     table_path,
 )
@@ -13,11 +15,14 @@ from usagelens.sources.schemas import (
     ACCOUNTS_SCHEMA,
     EVENTS_SCHEMA,
     ORGANIZATIONS_SCHEMA,
+    RENEWALS_SCHEMA,
+    TICKETS_SCHEMA,
     USERS_SCHEMA,
 )
 
 __all__ = [
-    "ACCOUNTS_SCHEMA", "EVENTS_SCHEMA", "ORGANIZATIONS_SCHEMA", "USERS_SCHEMA",
+    "ACCOUNTS_SCHEMA", "EVENTS_SCHEMA", "ORGANIZATIONS_SCHEMA", "RENEWALS_SCHEMA", "TICKETS_SCHEMA",
+    "USERS_SCHEMA",
     "SourceTables", "load_sources", "read_accounts", "read_events",
-    "read_organizations", "read_users", "table_path",
+    "read_organizations", "read_renewals", "read_tickets", "read_users", "table_path",
 ]

@@ -1,4 +1,4 @@
-"""Scans of the landed tables (events, users, organizations, CRM accounts)."""
+"""Scans of the landed tables (events, users, organizations, CRM accounts, renewals, support tickets)."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from usagelens.sources.schemas import (
     ACCOUNTS_SCHEMA,
     EVENTS_SCHEMA,
     ORGANIZATIONS_SCHEMA,
+    RENEWALS_SCHEMA,
+    TICKETS_SCHEMA,
     USERS_SCHEMA,
 )
 
@@ -18,6 +20,8 @@ EVENTS_TABLE = "product_events"
 USERS_TABLE = "app_users"
 ORGANIZATIONS_TABLE = "organizations"
 ACCOUNTS_TABLE = "crm_accounts"
+RENEWALS_TABLE = "crm_renewals"
+TICKETS_TABLE = "support_tickets"
 
 
 def table_path(location: str, name: str) -> str:
@@ -45,6 +49,16 @@ def read_accounts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ACCOUNTS_SCHEMA).parquet(path)
 
 
+def read_renewals(spark: SparkSession, location: str) -> DataFrame:
+    """Renewal and churn dates of CRM accounts, landed under ``location``."""
+    return spark.read.schema(RENEWALS_SCHEMA).parquet(table_path(location, RENEWALS_TABLE))
+
+
+def read_tickets(spark: SparkSession, location: str) -> DataFrame:
+    """Support tickets, landed under ``location``."""
+    return spark.read.schema(TICKETS_SCHEMA).parquet(table_path(location, TICKETS_TABLE))
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The four inputs of the marts."""

@@ -1,4 +1,4 @@
-"""Declared schemas of the four landed tables.
+"""Declared schemas of the landed tables.
 
 Reading with a declared schema skips inference, fixes the types the marts
 rely on, and lets Parquet prune every column a job does not use (the long
@@ -51,3 +51,19 @@ ACCOUNTS_SCHEMA = T.StructType([
     T.StructField("current_arr__c", T.DoubleType()),
     T.StructField("annualrevenue", T.DoubleType()),
 ])
+
+# Contract renewals, one row per CRM account; ``churned_on`` is null while it stays.
+RENEWALS_SCHEMA = T.StructType([
+    T.StructField("account_id", T.StringType()),
+    T.StructField("renewal_date", T.DateType()),
+    T.StructField("churned_on", T.DateType()),
+])
+
+# Support tickets; a satisfaction outside 0 to 100 is no rating.
+TICKETS_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("org_id", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+    T.StructField("resolved_at", T.TimestampType()),
+    T.StructField("satisfaction", T.LongType()),
+])
