@@ -32,6 +32,11 @@ def version_order() -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in VERSION_ORDER_COLUMNS]
 
 
+def version_rank() -> Column:
+    """The part of the version order that fits an index: greater is newer, and a missing time is oldest."""
+    return F.struct(F.col("_airbyte_extracted_at").alias("extracted"), F.col("timestamp").alias("at"))
+
+
 def is_flagged(empty_is_clean: bool = False) -> Column:
     """True for versions the sync marked deleted or damaged.
 

@@ -11,6 +11,7 @@ from usagelens.operators.activity import org_daily_activity
 from usagelens.operators.adoption import customer_ai_adoption
 from usagelens.operators.readiness import reference_readiness
 from usagelens.operators.staging import resolve_orgs, stage_events
+from usagelens.plans.warehouse import Warehouse
 from usagelens.sinks.tables import keep
 from usagelens.sources import SourceTables, load_sources
 
@@ -21,7 +22,9 @@ DEFAULT_AS_OF = "2025-01-01"
 class Marts:
     """Builds each table once, on first use, from one set of sources.
 
-    With ``materialize`` the staged and resolved events and the daily mart are written
+    With ``store`` (by default the session's ``usagelens.store``), staged and
+    resolved events and the daily mart are those that the scheduled runs keep
+    there, so a report reads no raw events. With ``materialize`` the staged and resolved events and the daily mart are written
     to the shared working folder and read back, the way the daily run
     publishes them: every later mart then starts from Parquet instead of
     re-running deduplication over the raw events.
@@ -29,24 +32,32 @@ class Marts:
 
     def __init__(self, spark: SparkSession, location: str | None = None,
                  as_of: dt.date | str = DEFAULT_AS_OF, materialize: bool = False,
-                 sources: SourceTables | None = None):
+                 sources: SourceTables | None = None, store: str | None = None):
         self.spark = spark
         self.sources = sources if sources is not None else load_sources(spark, location)
         self.as_of = as_of
         self.materialize = materialize
+        store = store or spark.conf.get("usagelens.store", None)
+        self.stored = Warehouse(spark, store) if store else None
 
     @cached_property
     def staged(self) -> DataFrame:
+        if self.stored:
+            return self.stored.staged()
         staged = stage_events(self.sources.events)
         return keep(staged, "staged-events") if self.materialize else staged
 
     @cached_property
     def resolved(self) -> DataFrame:
+        if self.stored:
+            return self.stored.resolved()
         resolved = resolve_orgs(self.staged, self.sources.users)
         return keep(resolved, "resolved-events") if self.materialize else resolved
 
     @cached_property
     def daily(self) -> DataFrame:
+        if self.stored:
+            return self.stored.daily()
         daily = org_daily_activity(self.resolved, self.sources.organizations, self.sources.accounts)
         return keep(daily, "daily-activity") if self.materialize else daily
 

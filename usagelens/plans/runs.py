@@ -12,6 +12,7 @@ from usagelens.operators.activity import USAGE_COLUMNS, org_daily_activity
 from usagelens.operators.adoption import customer_ai_adoption
 from usagelens.operators.readiness import reference_readiness
 from usagelens.operators.refresh import rebuild_daily, refresh_daily
+from usagelens.operators.relational import weekly_dates
 from usagelens.operators.staging import (
     resolve_orgs,
     stage_accounts,
@@ -20,6 +21,7 @@ from usagelens.operators.staging import (
     stage_users,
 )
 from usagelens.plans.marts import DEFAULT_AS_OF
+from usagelens.plans.warehouse import Warehouse
 from usagelens.session import fresh_dir
 from usagelens.sinks.daily_store import DailyPartitionStore
 from usagelens.sinks.tables import VersionedTable, publish_view, replace_table
@@ -118,3 +120,18 @@ def daily_activity_incremental_refresh(spark: SparkSession, location: str,
     new_rows = sources.events.where(~F.coalesce(before, F.lit(False)))
     refresh_daily(table, sources.events, new_rows, sources)
     return table.read().select(*REFRESH_COLUMNS)
+
+
+def scheduled_warehouse_runs(spark: SparkSession, location: str, first: Day = "2024-12-25", last: Day = DEFAULT_AS_OF,
+                             store: str | None = None) -> DataFrame:
+    """Replay daily runs over one lasting store, with scores every seventh day from the first.
+
+    Each run sees what had been extracted by the end of its day. Repeating the
+    job on the same store runs only what is missing. Returns the size of every
+    table that a run wrote.
+    """
+    warehouse, sources = Warehouse(spark, store or fresh_dir(spark, "warehouse")), load_sources(spark, location)
+    scored = weekly_dates(first, last)
+    for day in weekly_dates(first, last, step_days=1):
+        warehouse.run(sources, day, scores=day in scored)
+    return warehouse.finished_runs().select("run_date", "table_name", "row_count", "org_count", "events")

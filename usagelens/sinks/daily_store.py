@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagelens.functions.columns import day_key
+from usagelens.functions.columns import day_from_key, day_key
 from usagelens.sinks.tables import append_json_log, clustered, read_json_log, read_written
 
 DAY_COMMIT_SCHEMA = T.StructType([
@@ -43,6 +43,7 @@ class DailyPartitionStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.date_column = date_column
+        self._log: list | None = None
 
     @property
     def log_path(self) -> str:
@@ -53,16 +54,24 @@ class DailyPartitionStore:
         return f"{self.root}/data"
 
     def commits(self) -> list:
-        return sorted(read_json_log(self.spark, self.log_path, DAY_COMMIT_SCHEMA), key=lambda r: r.seq)
+        """Commits, oldest first. Read once; as the single writer this object
+        adds its own to the copy it holds."""
+        if self._log is None:
+            self._log = sorted(read_json_log(self.spark, self.log_path, DAY_COMMIT_SCHEMA), key=lambda r: r.seq)
+        return list(self._log)
 
     def watermark(self) -> dt.datetime | None:
         """Extraction time up to which the table has absorbed the feed."""
         marks = [c.watermark for c in self.commits() if c.watermark is not None]
         return max(marks) if marks else None
 
+    def run_commit(self, prefix: str) -> T.Row | None:
+        """The commit of the run whose name starts with ``prefix``, if there is one."""
+        return next((c for c in self.commits() if c.run.startswith(prefix)), None)
+
     def has_run(self, prefix: str) -> bool:
         """Whether a committed run name starts with ``prefix``."""
-        return any(c.run.startswith(prefix) for c in self.commits())
+        return self.run_commit(prefix) is not None
 
     def current_days(self) -> dict[int, str | None]:
         """Day key -> run serving it, or None for a day replaced by no rows."""
@@ -99,8 +108,10 @@ class DailyPartitionStore:
         if not paths:
             first = self.commits()[0]
             return read_written(self.spark, f"{self.data_path}/run={first.run}", first.schema).drop("day").limit(0)
+        # The date comes from the folder, so a filter on it skips whole days.
         data = self.spark.read.option("basePath", self.data_path).parquet(*paths)
-        return data.drop("run", "day")
+        return data.select(*[day_from_key(F.col("day")).alias(c) if c == self.date_column else c
+                             for c in data.columns if c not in ("run", "day")])
 
     def written_days(self, run: str) -> list[int]:
         """Day keys present in a run folder, from its file paths (no scan)."""
@@ -135,7 +146,9 @@ class DailyPartitionStore:
         log = self.commits()
         seq = (log[-1].seq + 1) if log else 1
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        append_json_log(self.spark, self.log_path,
-                        [(seq, run, sorted(set(days)), written, full, watermark, now, rows.schema.json())],
-                        DAY_COMMIT_SCHEMA)
+        if watermark is not None and watermark.tzinfo is not None:
+            watermark = watermark.astimezone().replace(tzinfo=None)  # as the log gives it back
+        commit = (seq, run, sorted(set(days)), written, full, watermark, now, rows.schema.json())
+        append_json_log(self.spark, self.log_path, [commit], DAY_COMMIT_SCHEMA)
+        self._log = [*log, T.Row(**dict(zip(DAY_COMMIT_SCHEMA.names, commit)))]
         return run

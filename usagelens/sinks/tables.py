@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +94,13 @@ def read_json_log(spark: SparkSession, path: str, schema: T.StructType) -> list:
 
 
 def append_json_log(spark: SparkSession, path: str, rows: list[tuple], schema: T.StructType) -> None:
-    """Append records to a JSON log; the committer publishes them atomically."""
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(path)
+    """Append records to a JSON log; the committer publishes them atomically.
+
+    The records go to Spark as an Arrow table, which takes no Python worker.
+    """
+    columns = [[v.astimezone() if isinstance(v, dt.datetime) else v for v in column] for column in zip(*rows)]
+    records = spark.createDataFrame(pa.table(columns, names=schema.names), schema)
+    records.coalesce(1).write.mode("append").json(path)
 
 
 def read_written(spark: SparkSession, path: str, schema_json: str | None) -> DataFrame:
