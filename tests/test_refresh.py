@@ -11,8 +11,7 @@ from fixtures import GOLDEN_EVENTS, event_row, sources
 from sql_compare import normalize
 from usagelens.operators.activity import DAILY_COLUMNS
 from usagelens.plans.marts import Marts
-from usagelens.plans.runs import rebuild_daily, refresh_daily
-from usagelens.sinks.daily_store import DailyPartitionStore
+from usagelens.plans.warehouse import Warehouse
 
 CUTOFF = dt.datetime(2024, 2, 1)
 COLS = [c for c in DAILY_COLUMNS if c != "_loaded_at"]
@@ -42,28 +41,29 @@ def _rebuild(spark, events):
 def test_refresh_equals_rebuild(spark):
     all_events = GOLDEN_EVENTS + LATE_EVENTS
     src = sources(spark, events=all_events)
-    store = DailyPartitionStore(spark, tempfile.mkdtemp(prefix="refresh-"))
-    before = F.col("_airbyte_extracted_at") < F.lit(CUTOFF)
-    rebuild_daily(store, src.events.where(before), src, watermark=CUTOFF)
-    first = normalize(store.read().select(*COLS).collect())
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="refresh-"))
+    before = F.coalesce(F.col("_airbyte_extracted_at") < F.lit(CUTOFF), F.lit(False))
+    warehouse.refresh(src, src.events.where(before), "first", CUTOFF)
+    first = normalize(warehouse.daily().select(*COLS).collect())
     assert first == normalize(_rebuild(spark, GOLDEN_EVENTS).collect())
-    new_rows = src.events.where(~F.coalesce(before, F.lit(False)))
-    refresh_daily(store, src.events, new_rows, src)
-    refreshed = normalize(store.read().select(*COLS).collect())
+    new_rows = src.events.where(~before)
+    warehouse.refresh(src, new_rows, "second", CUTOFF)
+    refreshed = normalize(warehouse.daily().select(*COLS).collect())
     assert refreshed == normalize(_rebuild(spark, all_events).collect())
     days = {r[4] for r in refreshed}
     assert dt.date(2024, 1, 2) not in days and dt.date(2024, 1, 3) in days and None in days
-    # Rerunning the same refresh (a resumed run) gives the same table.
-    refresh_daily(store, src.events, new_rows, src)
-    assert normalize(store.read().select(*COLS).collect()) == refreshed
+    # Absorbing the same versions again changes nothing.
+    warehouse.refresh(src, new_rows, "third", CUTOFF)
+    assert normalize(warehouse.daily().select(*COLS).collect()) == refreshed
+    assert warehouse.daily_days.commits()[-1].days == []
 
 
 def test_uncommitted_refresh_is_ignored(spark):
     src = sources(spark)
-    store = DailyPartitionStore(spark, tempfile.mkdtemp(prefix="refresh-"))
-    rebuild_daily(store, src.events, src)
-    before = normalize(store.read().select(*COLS).collect())
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="refresh-"))
+    warehouse.refresh(src, src.events, "first", CUTOFF)
+    before = normalize(warehouse.daily().select(*COLS).collect())
     # Data written by a run that stopped before its commit.
     Marts(spark, sources=src).daily.withColumn("day", F.lit(19752)).write.partitionBy("day").parquet(
-        f"{store.data_path}/run=stopped")
-    assert normalize(store.read().select(*COLS).collect()) == before
+        f"{warehouse.daily_days.data_path}/run=stopped")
+    assert normalize(warehouse.daily().select(*COLS).collect()) == before

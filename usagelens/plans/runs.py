@@ -11,7 +11,6 @@ from usagelens.operators import quality
 from usagelens.operators.activity import USAGE_COLUMNS, org_daily_activity
 from usagelens.operators.adoption import customer_ai_adoption
 from usagelens.operators.readiness import reference_readiness
-from usagelens.operators.refresh import rebuild_daily, refresh_daily
 from usagelens.operators.relational import weekly_dates
 from usagelens.operators.staging import (
     resolve_orgs,
@@ -23,7 +22,6 @@ from usagelens.operators.staging import (
 from usagelens.plans.marts import DEFAULT_AS_OF
 from usagelens.plans.warehouse import Warehouse
 from usagelens.session import fresh_dir
-from usagelens.sinks.daily_store import DailyPartitionStore
 from usagelens.sinks.tables import VersionedTable, publish_view, replace_table
 from usagelens.sinks.upsert import merge_into
 from usagelens.sources import SourceTables, load_sources
@@ -111,15 +109,12 @@ def daily_activity_incremental_refresh(spark: SparkSession, location: str,
                                        store: str | None = None) -> DataFrame:
     """Build the mart from versions extracted before ``since``, then refresh it
     with everything extracted since (or never stamped); equals a rebuild."""
-    cutoff = dt.datetime.fromisoformat(str(since))
-    sources = load_sources(spark, location)
-    table = DailyPartitionStore(spark, store or fresh_dir(spark, "daily-incremental"))
-    before = F.col("_airbyte_extracted_at") < F.lit(cutoff)
-    if not table.commits():
-        rebuild_daily(table, sources.events.where(before), sources, watermark=cutoff)
-    new_rows = sources.events.where(~F.coalesce(before, F.lit(False)))
-    refresh_daily(table, sources.events, new_rows, sources)
-    return table.read().select(*REFRESH_COLUMNS)
+    cutoff = dt.datetime.fromisoformat(str(since)).replace(tzinfo=dt.timezone.utc)
+    sources, warehouse = load_sources(spark, location), Warehouse(spark, store or fresh_dir(spark, "daily-incremental"))
+    before = F.coalesce(F.col("_airbyte_extracted_at") < F.lit(cutoff), F.lit(False))
+    warehouse.refresh(sources, sources.events.where(before), "first", cutoff, keep_resolved=False)
+    warehouse.refresh(sources, sources.events.where(~before), "refresh", dt.datetime.now(dt.timezone.utc), keep_resolved=False)
+    return warehouse.daily().select(*REFRESH_COLUMNS)
 
 
 def scheduled_warehouse_runs(spark: SparkSession, location: str, first: Day = "2024-12-25", last: Day = DEFAULT_AS_OF,

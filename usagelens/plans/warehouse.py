@@ -116,27 +116,31 @@ class Warehouse:
         days = sorted(r.day for r in touched.distinct().collect())
         incoming = (arrived.join(changed.select("uuid"), "uuid", "left_semi")
                     .withColumn("activity_date", utc_date(F.col("timestamp"))))
-        before = self.versions.read(days, schema=VERSION_SCHEMA) if self.versions.commits() else incoming.limit(0)
-        kept = latest_versions(before.unionByName(incoming)).withColumn("activity_date", utc_date(F.col("timestamp")))
+        kept = incoming
+        if self.versions.commits():
+            both = self.versions.read(days, schema=VERSION_SCHEMA).unionByName(incoming)
+            kept = latest_versions(both).withColumn("activity_date", utc_date(F.col("timestamp")))
         self.index.append(incoming, name)
         self.versions.write_days(kept, days, watermark=watermark, run=name, cluster_by=("uuid",))
         return days
 
     def refresh(self, sources: SourceTables, new_rows: DataFrame, run: str, watermark: dt.datetime,
-                rebuild: bool = False) -> None:
+                rebuild: bool = False, keep_resolved: bool = True) -> None:
         """Bring staged events, resolved events and the daily mart up to date with ``new_rows``.
 
-        ``rebuild`` derives all days again from the staged events, for changed dimensions.
+        ``rebuild`` derives all days again from the staged events, for changed
+        dimensions. Without ``keep_resolved`` the resolved events are not stored.
         """
         days = self.absorb(new_rows, run, watermark)
         if rebuild:
             days = sorted(self.versions.current_days())
         name = f"{run}-{uuid.uuid4().hex[:8]}"
-        if not self.resolved_days.has_run(f"{run}-"):
-            staged = classify(self.versions.read(days, schema=VERSION_SCHEMA))
-            self.resolved_days.write_days(resolve_orgs(staged, sources.users), days, run=name)
-        if not self.daily_days.has_run(f"{run}-"):
+        resolved = resolve_orgs(classify(self.versions.read(days, schema=VERSION_SCHEMA)), sources.users)
+        if keep_resolved:
+            if not self.resolved_days.has_run(f"{run}-"):
+                self.resolved_days.write_days(resolved, days, run=name)
             resolved = self.resolved_days.read(days, schema=RESOLVED_SCHEMA)
+        if not self.daily_days.has_run(f"{run}-"):
             self.daily_days.write_days(org_daily_activity(resolved, sources.organizations, sources.accounts), days, run=name)
 
     def score(self, sources: SourceTables, as_of: Day, run: str) -> None:

@@ -13,6 +13,7 @@ same refresh gives the same table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -109,14 +110,16 @@ class DailyPartitionStore:
             first = self.commits()[0]
             return read_written(self.spark, f"{self.data_path}/run={first.run}", first.schema).drop("day").limit(0)
         # The date comes from the folder, so a filter on it skips whole days.
-        data = self.spark.read.option("basePath", self.data_path).parquet(*paths)
+        # The recorded schema saves opening files to infer it.
+        columns = T.StructType.fromJson(json.loads(self.commits()[-1].schema))
+        data = self.spark.read.schema(columns).option("basePath", self.data_path).parquet(*paths)
         return data.select(*[day_from_key(F.col("day")).alias(c) if c == self.date_column else c
                              for c in data.columns if c not in ("run", "day")])
 
     def written_days(self, run: str) -> list[int]:
         """Day keys present in a run folder, from its file paths (no scan)."""
         try:
-            files = self.spark.read.parquet(f"{self.data_path}/run={run}").inputFiles()
+            files = self.spark.read.schema("day int").parquet(f"{self.data_path}/run={run}").inputFiles()
         except AnalysisException:
             return []
         found = set()
