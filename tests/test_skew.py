@@ -68,7 +68,11 @@ def test_hot_groups_combine_before_the_shuffle(spark, location):
     plan = Marts(spark, location).daily._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "partial_count(1)" in plan
-    assert "partial_count(distinct distinct_id" in plan
+    assert "partial_sum(_actor" in plan
+    # Events are read and joined with the directory once, already counted.
+    assert plan.count("product_events.parquet") == plan.count("app_users.parquet") == 1
+    join, counting = plan.index("_user_id"), plan.index("partial_count(1)")
+    assert join < counting
     audit = reports.sync_flag_audit(spark, location)._jdf.queryExecution().executedPlan().toString()
     assert "Window [" not in audit
     assert "HashAggregate(keys=[uuid" in audit and "partial_count(" in audit

@@ -17,7 +17,7 @@ from usagelens.functions.columns import (
     is_paying,
     ratio_half_up,
 )
-from usagelens.operators.relational import distinct_sorted_list, first_per_key
+from usagelens.operators.relational import distinct_sorted_list, first_of, first_per_key
 from usagelens.operators.staging import stage_accounts, stage_organizations
 
 # Published per-category count columns and the category each one counts.
@@ -45,21 +45,23 @@ DAILY_COLUMNS = ("org_id", "org_name", "org_domain", "org_created_date", "activi
 def daily_usage(resolved: DataFrame) -> DataFrame:
     """Usage counts per ``(org_id, activity_date)``; a null date is its own group.
 
-    Two map-side-combined aggregates replace the multi-distinct ``Expand``
-    plan: one per (org, day, event, category) for counts, the top event and
-    the category mix, one per (org, day, actor) for distinct actors. Both
-    group on a never-null day key, so their join reuses the aggregate's hash
-    partitioning and adds no shuffle. No group holds more than one row per
-    distinct event name or actor, however hot the organization.
+    Takes resolved events, or counted ones with their ``event_count``. Each step
+    folds the rows of the one before, first by actor and event name, then by
+    event name, then by day, so the events are attributed and read once. An
+    actor is counted on one of its rows of the day. No group holds more than one
+    row per distinct event name, however hot the organization.
     """
-    keyed = resolved.select("org_id", day_key(F.col("activity_date")).alias("_day"),
-                            "distinct_id", "event", "event_category")
-    keys = ["org_id", "_day"]
-    per_event = keyed.groupBy(*keys, "event", "event_category").agg(F.count(F.lit(1)).alias("_n"))
+    keys, names = ["org_id", "_day"], ["event", "event_category"]
+    keyed = resolved.withColumn("_day", day_key(F.col("activity_date")))
+    if "event_count" not in resolved.columns:
+        keyed = keyed.groupBy(*keys, "distinct_id", *names).agg(F.count(F.lit(1)).alias("event_count"))
+    counted = keyed.select(*keys, *names, "event_count", first_of(keys, "distinct_id").alias("_actor"))
+    per_event = counted.groupBy(*keys, *names).agg(F.sum("event_count").alias("_n"), F.sum("_actor").alias("_actors"))
     top = F.max(F.when(F.col("event").isNotNull(),
                        F.struct(F.col("_n").alias("n"), F.col("event").alias("name"))))
     usage = per_event.groupBy(*keys).agg(
         F.sum("_n").alias("total_event_count"),
+        F.sum("_actors").alias("unique_user_count"),
         F.count("event").alias("distinct_event_types"),
         F.size(F.collect_set("event_category")).cast("long").alias("distinct_feature_categories"),
         top.alias("_top"),
@@ -67,20 +69,14 @@ def daily_usage(resolved: DataFrame) -> DataFrame:
           .cast("long").alias(name) for name, label in CATEGORY_COUNT_COLUMNS],
         distinct_sorted_list("event_category").alias("feature_categories_used"),
     )
-    actors = (keyed.where(F.col("distinct_id").isNotNull())
-              .groupBy(*keys).agg(F.count_distinct("distinct_id").alias("_actors")))
-    joined = usage.join(actors, keys, "left")
-    users = F.coalesce(F.col("_actors"), F.lit(0)).cast("long")
-    return joined.select(
+    return usage.select(
         "org_id",
         day_from_key(F.col("_day")).alias("activity_date"),
-        F.col("total_event_count").cast("long").alias("total_event_count"),
-        users.alias("unique_user_count"),
-        F.col("distinct_event_types").cast("long").alias("distinct_event_types"),
+        "total_event_count", "unique_user_count", "distinct_event_types",
         "distinct_feature_categories",
         F.col("_top.name").alias("top_event_type"),
         F.col("_top.n").cast("long").alias("top_event_count"),
-        ratio_half_up(F.col("total_event_count"), users, 2).alias("avg_events_per_user"),
+        ratio_half_up(F.col("total_event_count"), F.col("unique_user_count"), 2).alias("avg_events_per_user"),
         *[name for name, _ in CATEGORY_COUNT_COLUMNS],
         "feature_categories_used",
     )

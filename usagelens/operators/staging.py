@@ -105,13 +105,24 @@ def stage_accounts(accounts: DataFrame) -> DataFrame:
     )
 
 
+def count_events(staged: DataFrame) -> DataFrame:
+    """Staged events folded to one row per actor, day and event name, with their ``event_count``.
+
+    Attributing these instead of single events sends far fewer rows to the join
+    with the directory, above all those of a hot actor.
+    """
+    return (staged.groupBy("distinct_id", "org_id_direct", "activity_date", "event", "event_category")
+            .agg(F.count(F.lit(1)).alias("event_count")))
+
+
 def resolve_orgs(staged: DataFrame, users: DataFrame) -> DataFrame:
     """Attribute staged events to organizations and flag AI events.
 
     The direct org id of a system actor wins over the acting user's
     organization. An event matching several user rows yields one row per
     match (the directory is joined as it is). Events without an org are
-    dropped; the empty-string org is kept.
+    dropped; the empty-string org is kept. Counted events keep their
+    ``event_count``, once per match.
 
     The join lets Spark pick the strategy: a broadcast while the directory
     is under the broadcast threshold, else a sort-merge join whose hot actor
@@ -121,7 +132,8 @@ def resolve_orgs(staged: DataFrame, users: DataFrame) -> DataFrame:
                              F.col("organization_id").alias("_user_org"))
     joined = staged.join(directory, staged["distinct_id"] == directory["_user_id"], "left")
     org_id = F.coalesce(F.col("org_id_direct"), F.col("_user_org"))
+    counts = ["event_count"] if "event_count" in staged.columns else []
     return (joined
             .select(org_id.alias("org_id"), "activity_date", "distinct_id", "event",
-                    "event_category", ai_flag(F.col("event_category")).alias("is_ai_event"))
+                    "event_category", ai_flag(F.col("event_category")).alias("is_ai_event"), *counts)
             .where(F.col("org_id").isNotNull()))

@@ -24,7 +24,7 @@ def ai_adoption_weekly_history(spark: SparkSession, location: str, first: Day =
                                last: Day = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Adoption snapshots every 7 days with windows closed at each date."""
     marts = Marts(spark, location)
-    snaps = ai_adoption_snapshots(marts.resolved, marts.daily, marts.sources.accounts,
+    snaps = ai_adoption_snapshots(*marts.ai_inputs, marts.sources.accounts,
                                   weekly_dates(first, last), days, bounded=True,
                                   organizations=marts.sources.organizations)
     return snaps.select("as_of", *ADOPTION_COLUMNS)
@@ -56,7 +56,7 @@ def replay_weekly_adoption(spark: SparkSession, location: str, table: VersionedT
     pending = [d for d in weekly_dates(first, last) if _run_note(d) not in done]
     if pending:
         marts = Marts(spark, location)
-        snaps = keep(ai_adoption_snapshots(marts.resolved, marts.daily, marts.sources.accounts,
+        snaps = keep(ai_adoption_snapshots(*marts.ai_inputs, marts.sources.accounts,
                                            pending, days, organizations=marts.sources.organizations),
                      "adoption-snapshots")
         for as_of in pending:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from usagelens.operators.activity import org_daily_activity
 from usagelens.operators.adoption import customer_ai_adoption
 from usagelens.operators.readiness import reference_readiness
-from usagelens.operators.staging import resolve_orgs, stage_events
+from usagelens.operators.staging import count_events, resolve_orgs, stage_events
 from usagelens.plans.warehouse import Warehouse
 from usagelens.sinks.tables import keep
 from usagelens.sources import SourceTables, load_sources
@@ -54,16 +54,27 @@ class Marts:
         resolved = resolve_orgs(self.staged, self.sources.users)
         return keep(resolved, "resolved-events") if self.materialize else resolved
 
+    @cached_property
+    def counted(self) -> DataFrame:
+        """Resolved events per actor, day and event name, counted before their attribution."""
+        return resolve_orgs(count_events(self.staged), self.sources.users)
+
     @cached_property
     def daily(self) -> DataFrame:
         if self.stored:
             return self.stored.daily()
-        daily = org_daily_activity(self.resolved, self.sources.organizations, self.sources.accounts)
+        resolved = self.resolved if self.materialize else self.counted
+        daily = org_daily_activity(resolved, self.sources.organizations, self.sources.accounts)
         return keep(daily, "daily-activity") if self.materialize else daily
 
+    @property
+    def ai_inputs(self) -> tuple[DataFrame, DataFrame | None]:
+        """What AI adoption is counted from: stored events and daily rows, else all events in one pass."""
+        return (self.resolved, self.daily) if self.materialize or self.stored else (self.counted, None)
+
     @cached_property
     def adoption(self) -> DataFrame:
-        return customer_ai_adoption(self.resolved, self.daily, self.sources.accounts, self.as_of,
+        return customer_ai_adoption(*self.ai_inputs, self.sources.accounts, self.as_of,
                                     organizations=self.sources.organizations)
 
     @cached_property
