@@ -9,7 +9,8 @@ and after it, and what the elements around it are called. The tree is grown from
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -55,6 +56,23 @@ ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banne
 disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo
 promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 ARTICLE = frozenset("article main".split())
+# Words that join with those of ASIDE_NAMES to one name, as in site-footer or comment_list.
+NEUTRAL_NAMES = frozenset("""area bar block bottom box btn container fixed form global group holder inner item items left links list main menu module page
+panel post primary right row secondary section site small sticky text top unit widget wrap wrapper zone""".split())
+ENTRY_NAMES = frozenset("article content entry post story".split())
+
+# Elements that HTML closes by itself: a tag, those that it ends, and where the search for them stops.
+PARAGRAPH_ENDS = frozenset("""address article aside blockquote dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+header hr li main menu nav ol p pre section table tbody td tfoot th thead tr ul""".split())
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"table", "tr"}),
+    "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"}), **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"}))}
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+
+# An element named like a menu or a form isn't one if it holds this share of the page's words,
+# or the smaller share and the main heading.
+WHOLE_PAGE = 0.9
+MOST_OF_PAGE = 0.5
 ROW = re.compile(r"(m?)(a?)(\d+)/(\d+)([+-])")
 
 
@@ -62,35 +80,77 @@ ROW = re.compile(r"(m?)(a?)(\d+)/(\d+)([+-])")
 class Block:
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
-    aside: bool = False
+    asides: tuple[int, ...] = ()
     article: bool = False
 
 
+@dataclass
+class Element:
+    tag: str = ""
+    skipped: bool = False
+    link: bool = False
+    asides: tuple[int, ...] = ()  # the elements around it that are named like asides
+    article: bool = False
+
+
+def is_aside(tag: str, names: set[str], in_article: bool) -> bool:
+    """Whether an element is called like something beside the article: by its tag, or a whole class name."""
+    parts = [set(re.split(r"[^a-z]+", name)) - {""} for name in names]
+    if tag in ASIDE or any(p & ASIDE_NAMES and p <= ASIDE_NAMES | NEUTRAL_NAMES for p in parts):
+        return True
+    return tag == "header" and not in_article and not any(p & ENTRY_NAMES for p in parts)
+
+
 class BlockReader(HTMLParser):
     """Collects the text blocks of a page; unclosed and stray tags do no harm."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks, self.block = [], Block()
-        # Open elements: tag, whether skipped, a link, beside the article, in the article.
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        self.open = [Element()]
+        self.has_heading: list[bool] = []  # per element named like an aside
+
+    def parse_marked_section(self, i, report=1):
+        """``<![`` starts a comment up to the next ``>``, whatever follows."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
 
     def end_block(self) -> None:
         if self.block.parts:
             self.blocks.append(self.block)
         self.block = Block()
 
+    def end_element(self, tags: Container[str], within: Container[str] = ()) -> None:
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in tags:
+                del self.open[depth:]
+                return
+            if self.open[depth].tag in within:
+                return
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self.end_block()
         if tag == "br":
             self.handle_data(" ")
+        if tag not in HEAD_TAGS:
+            self.end_element({"head"})
+        if tag in PARAGRAPH_ENDS:
+            self.end_element({"p"}, PARAGRAPH_ENDS)
+        if tag in IMPLIED_ENDS:
+            self.end_element(*IMPLIED_ENDS[tag])
         if tag in VOID:
             return
-        _, skipped, link, aside, article = self.open[-1]
-        names = {word for key, value in attrs if key in ("class", "id", "role") for word in re.split(r"[^a-z]+", (value or "").lower())}
-        named = tag in ASIDE or tag == "header" and not article or bool(names & ASIDE_NAMES) and tag not in ("html", "body")
-        self.open.append((tag, skipped or tag in SKIPPED, link or tag == "a", aside or named, article or tag in ARTICLE))
+        around = self.open[-1]
+        names = {name for key, value in attrs if key in ("class", "id", "role") for name in (value or "").lower().split()}
+        asides = around.asides
+        if tag == "h1" or tag in ARTICLE:
+            for number in asides:
+                self.has_heading[number] = True
+        if tag not in ("html", "body") and is_aside(tag, names, around.article):
+            asides += (len(self.has_heading),)
+            self.has_heading.append(False)
+        self.open.append(Element(tag, around.skipped or tag in SKIPPED, around.link or tag == "a", asides, around.article or tag in ARTICLE))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -100,17 +160,16 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.end_block()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                break
+        self.end_element({tag})
 
     def handle_data(self, data):
-        _, skipped, link, aside, article = self.open[-1]
-        if not skipped and (data.strip() or self.block.parts):
+        if self.open[-1].tag == "head" and data.strip():
+            self.end_element({"head"})
+        around = self.open[-1]
+        if not around.skipped and (data.strip() or self.block.parts):
             self.block.parts.append(data)
-            self.block.aside, self.block.article = aside, article
-            if link:
+            self.block.asides, self.block.article = around.asides, around.article
+            if around.link:
                 self.block.linked.append(data)
 
 
@@ -121,7 +180,13 @@ def read_blocks(html: str) -> list[tuple[str, int, int, bool, bool]]:
     reader.close()
     reader.end_block()
     texts = [(" ".join("".join(b.parts).split()), len(" ".join(b.linked).split()), b) for b in reader.blocks]
-    return [(text, len(text.split()), linked, b.aside, b.article) for text, linked, b in texts if text]
+    blocks = [(text, len(text.split()), linked, b) for text, linked, b in texts if text]
+    held = Counter()
+    for _, words, _, block in blocks:
+        held.update(dict.fromkeys(block.asides, words))
+    page = sum(words for _, words, _, _ in blocks)
+    beside = {number for number, words in held.items() if words < page * (MOST_OF_PAGE if reader.has_heading[number] else WHOLE_PAGE)}
+    return [(text, words, linked, not beside.isdisjoint(b.asides), b.article) for text, words, linked, b in blocks]
 
 
 def features(words, linked, aside, article) -> np.ndarray:
