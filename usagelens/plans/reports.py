@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.operators import approx, audits, quality, reports
+from usagelens.operators import active_users, approx, audits, quality, reports
+from usagelens.operators.active_users import ActiveUserSummaries
 from usagelens.operators.activity import daily_usage
 from usagelens.operators.readiness import readiness_snapshots
 from usagelens.operators.staging import drop_flagged, latest_versions
@@ -363,3 +364,14 @@ def ai_adoption_by_segment(spark: SparkSession, location: str, as_of: Day = DEFA
 def usage_concentration(spark: SparkSession, location: str, as_of: Day = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Whether each organization's usage rests on one power user or spreads across the team."""
     return reports.usage_concentration(Marts(spark, location).resolved, as_of, days)
+
+
+def rolling_active_users(spark: SparkSession, location: str, as_of: Day = DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """Daily, weekly and monthly active users per organization and day, from stored daily summaries.
+
+    An empty ``store`` is filled first; a later run on it reads no events.
+    """
+    summaries = ActiveUserSummaries(spark, store or fresh_dir(spark, "active-users"))
+    if not summaries.store.commits():
+        summaries.add(Marts(spark, location).resolved)
+    return active_users.rolling_active_users(summaries.read(), as_of)
