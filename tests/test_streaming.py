@@ -58,6 +58,14 @@ def test_stream_staging_equals_batch_with_restart(spark, location):
     assert len(job.updates.committed()) == 5
 
 
+def test_state_is_kept_in_rocksdb(spark, location):
+    job = StagingStream(spark, tempfile.mkdtemp(prefix="stream-state-"))
+    query = job.run(_stream(spark, _split_feed(spark, location, 1)))
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == job.table().count()
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
 def test_stream_daily_equals_rebuild(spark, location):
     feed = _split_feed(spark, location, 4)
     root = tempfile.mkdtemp(prefix="stream-daily-")
