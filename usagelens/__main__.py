@@ -1,7 +1,8 @@
-"""Run one job from the command line: ``python -m usagelens JOB LOCATION [--out PATH]``.
+"""Run one job from the command line: ``python -m usagelens JOB LOCATION [--store PATH] [--out PATH]``.
 
 Jobs are the functions of ``usagelens.plans`` that take a session and the
-location of the landed tables. Without ``--out`` the first rows are shown.
+location of the landed tables. Jobs that keep tables keep them under ``--store``;
+reports read them there. Without ``--out`` the first rows are shown.
 """
 
 from __future__ import annotations
@@ -9,13 +10,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from usagelens.plans import history, models, reports, runs, streams
+from usagelens.plans import customers, history, models, reports, runs, streams
 from usagelens.session import build_session
 
 
 def jobs() -> dict:
     found = {}
-    for module in (models, reports, history, runs, streams):
+    for module in (models, reports, customers, history, runs, streams):
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and fn.__module__ == module.__name__:
                 params = list(inspect.signature(fn).parameters.values())
@@ -31,14 +32,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("location", help="folder holding <table>.parquet for the landed tables")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--store", help="folder of the tables that the job keeps; for a report, the store to read")
     parser.add_argument("--as-of", dest="as_of", help="snapshot date, for jobs that take one")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"usagelens-{args.job}", master=args.master)
     job = available[args.job]
-    kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(job).parameters:
-        kwargs["as_of"] = args.as_of
+    accepted = inspect.signature(job).parameters
+    kwargs = {name: value for name, value in (("as_of", args.as_of), ("store", args.store)) if value and name in accepted}
+    if args.store and "store" not in accepted:
+        spark.conf.set("usagelens.store", args.store)
     result = job(spark, args.location, **kwargs)
     if args.out:
         result.write.parquet(args.out)

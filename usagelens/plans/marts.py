@@ -24,10 +24,10 @@ class Marts:
 
     With ``store`` (by default the session's ``usagelens.store``), staged and
     resolved events and the daily mart are those that the scheduled runs keep
-    there, so a report reads no raw events. With ``materialize`` the staged and resolved events and the daily mart are written
-    to the shared working folder and read back, the way the daily run
-    publishes them: every later mart then starts from Parquet instead of
-    re-running deduplication over the raw events.
+    there, as far as they exist, so a report reads no raw events. With
+    ``materialize`` they are written to the shared working folder and read back,
+    the way the daily run publishes them: every later mart then starts from
+    Parquet instead of re-running deduplication over the raw events.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None,
@@ -42,14 +42,14 @@ class Marts:
 
     @cached_property
     def staged(self) -> DataFrame:
-        if self.stored:
+        if self.stored and self.stored.versions.commits():
             return self.stored.staged()
         staged = stage_events(self.sources.events)
         return keep(staged, "staged-events") if self.materialize else staged
 
     @cached_property
     def resolved(self) -> DataFrame:
-        if self.stored:
+        if self.stored and self.stored.resolved_days.commits():
             return self.stored.resolved()
         resolved = resolve_orgs(self.staged, self.sources.users)
         return keep(resolved, "resolved-events") if self.materialize else resolved
@@ -61,9 +61,9 @@ class Marts:
 
     @cached_property
     def daily(self) -> DataFrame:
-        if self.stored:
+        if self.stored and self.stored.daily_days.commits():
             return self.stored.daily()
-        resolved = self.resolved if self.materialize else self.counted
+        resolved = self.resolved if self.materialize or self.stored else self.counted
         daily = org_daily_activity(resolved, self.sources.organizations, self.sources.accounts)
         return keep(daily, "daily-activity") if self.materialize else daily
 

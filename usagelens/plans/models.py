@@ -12,6 +12,7 @@ from usagelens.operators.staging import stage_accounts as _stage_accounts
 from usagelens.operators.staging import stage_organizations as _stage_organizations
 from usagelens.operators.staging import stage_users as _stage_users
 from usagelens.plans.marts import DEFAULT_AS_OF, Marts
+from usagelens.plans.warehouse import Warehouse
 from usagelens.session import fresh_dir
 from usagelens.sinks.tables import VersionedTable, keep, publish_view, replace_table
 from usagelens.sinks.upsert import merge_into
@@ -38,9 +39,18 @@ def stage_crm_accounts(spark: SparkSession, location: str) -> DataFrame:
     return _stage_accounts(load_sources(spark, location).accounts)
 
 
-def resolve_event_orgs(spark: SparkSession, location: str) -> DataFrame:
-    """Events attributed to organizations, kept as a table for the marts."""
-    return keep(Marts(spark, location).resolved, "resolved-events")
+def resolve_event_orgs(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
+    """Events attributed to organizations, kept as a table for the marts.
+
+    With ``store``, marts and reports on that store are built from them; without
+    one they are only written and read back.
+    """
+    resolved = Marts(spark, location).resolved
+    if store is None:
+        return keep(resolved, "resolved-events")
+    warehouse = Warehouse(spark, store)
+    warehouse.resolved_days.write_days(resolved, None, full=True)
+    return warehouse.resolved()
 
 
 def org_daily_activity(spark: SparkSession, location: str, store: str | None = None) -> DataFrame:
