@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from usagelens.operators import churn, customers
-from usagelens.operators.reports import usage_concentration
+from usagelens.operators.reports import usage_concentration, usage_shifts, user_sessions
 from usagelens.sources import ACCOUNTS_SCHEMA, ORGANIZATIONS_SCHEMA, RENEWALS_SCHEMA, TICKETS_SCHEMA
 
 D = dt.date.fromisoformat
@@ -75,6 +75,33 @@ def test_fewest_users_for_half_of_the_events(spark, events, needed):
     assert tuple(row) == ("o", len(events), sum(events), "u0", round(max(events) / sum(events) + 1e-9, 4), needed)
 
 
+def test_latest_week_against_the_twelve_before(spark):
+    def weeks(org, *counts):
+        """A row in the middle of each week with events, the latest week first."""
+        return [(org, D("2024-12-28") - dt.timedelta(7 * n), count, 9.0) for n, count in enumerate(counts) if count]
+
+    rows = [*weeks("steady", 5, *[5] * 12), *weeks("drop", 1, *range(2, 14)), *weeks("silent before", 0, *[8] * 11), *weeks("silent now", 0, *[8] * 12),
+            *weeks("new", 3), ("new", D("2025-01-01"), 99, 9.0), ("gone", D("2024-10-01"), 99, 9.0), ("edge", D("2024-10-02"), 4, None)]
+    daily = spark.createDataFrame(rows, "org_id string, activity_date date, total_event_count long, current_arr double")
+    assert _found(usage_shifts(daily, "2025-01-01")) == sorted([
+        ("steady", 5, 5, 5.0, 5, "steady", 9.0), ("drop", 1, 2, 7.5, 13, "drop", 9.0), ("silent before", 0, 0, 8.0, 8, "steady", 9.0),
+        ("silent now", 0, 8, 8.0, 8, "drop", 9.0), ("new", 3, 0, 0.0, 0, "rise", 9.0), ("edge", 0, 0, 0.0, 4, "steady", None)])
+
+
+def test_sessions_end_after_the_gap(spark):
+    def at(text):
+        return dt.datetime.fromisoformat(f"2024-12-{text}")
+
+    times = ["30 23:40:00", "31 00:10:00", "31 00:39:59.999999", "31 01:10:00", "31 01:40:00.000001", "31 01:40:00.000001"]
+    rows = [("u1", at(t), "AI Features" if n == 0 else "Other", "user_level") for n, t in enumerate(times)]
+    rows += [("org-1", at(times[0]), "Other", "system_level"), (None, at(times[0]), "Other", "user_level"), ("u2", None, "Other", "user_level")]
+    staged = spark.createDataFrame(rows, "distinct_id string, timestamp timestamp, event_category string, event_source string")
+    users = spark.createDataFrame([("u1", "o2"), ("u1", "o1"), ("u1", None)], "id string, organization_id string")
+    assert _found(user_sessions(staged, users)) == [
+        ("u1", at("30 23:40:00"), at("31 00:39:59.999999"), "o1", 3, 1), ("u1", at("31 01:10:00"), at("31 01:10:00"), "o1", 1, 0),
+        ("u1", at(times[4]), at(times[4]), "o1", 2, 0)]
+
+
 @pytest.fixture(scope="module")
 def known(spark):
     """600 customers, of whom the dissatisfied leave more often."""

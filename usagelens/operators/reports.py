@@ -13,6 +13,7 @@ from usagelens.functions.columns import (
     ISSUE_MANAGEMENT,
     KNOWLEDGE_BASE,
     SYSTEM_ACTOR_PREFIX,
+    USER_LEVEL,
     as_date,
     day_from_key,
     day_key,
@@ -418,3 +419,43 @@ def usage_concentration(resolved: DataFrame, as_of: dt.date | str, days: int = 3
         F.sum("people").alias("users"), F.max("events").alias("events"), top.alias("top"), F.max(reached).alias("users_for_half")).select(
         "org_id", "users", "events", F.col("top.first_id").alias("top_user_id"),
         ratio_half_up(F.col("top.n"), F.col("events"), 4).alias("top_user_share"), "users_for_half")
+
+
+def usage_shifts(daily: DataFrame, as_of: dt.date | str, weeks: int = 12) -> DataFrame:
+    """Each organization's latest week against the range of its own ``weeks`` before it.
+
+    Weeks are the runs of seven days that end the day before ``as_of``; silent
+    weeks count as 0. A latest week below all others is a ``drop``, one above all a ``rise``.
+    """
+    ago = F.datediff(F.lit(as_date(as_of)), "activity_date") - 1
+    recent = trailing_window(daily, as_of, 7 * (weeks + 1)).where(ago >= 0)
+    sums = [F.sum(F.when(F.floor(ago / 7) == week, F.col("total_event_count")).otherwise(0)) for week in range(weeks + 1)]
+    found = recent.groupBy("org_id").agg(sums[0].alias("latest_events"), F.sort_array(F.array(*sums[1:])).alias("weeks"),
+                                         F.max("current_arr").alias("current_arr"))
+    latest, low, high = F.col("latest_events"), F.col("weeks")[0], F.col("weeks")[weeks - 1]
+    median = (F.col("weeks")[(weeks - 1) // 2] + F.col("weeks")[weeks // 2]) / 2
+    return found.select("org_id", "latest_events", low.alias("lowest_events"), median.alias("median_events"), high.alias("highest_events"),
+                        F.when(latest < low, "drop").when(latest > high, "rise").otherwise("steady").alias("shift"), "current_arr")
+
+
+def user_sessions(staged: DataFrame, users: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """People's visits: events with at most ``gap`` between one and the next.
+
+    Events in the same slot of ``gap`` length always share a session, so they are
+    folded before any sorting. What is sorted per person then grows with the
+    calendar, not with the person's events.
+    """
+    length = int(gap / dt.timedelta(microseconds=1))
+    at = F.unix_micros("timestamp")
+    people = staged.where((F.col("event_source") == USER_LEVEL) & F.col("distinct_id").isNotNull() & F.col("timestamp").isNotNull())
+    slots = people.groupBy("distinct_id", ((at - F.pmod(at, F.lit(length))) / length).cast("long").alias("slot")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_category") == AI_FEATURES).alias("ai_events"))
+    in_time = Window.partitionBy("distinct_id").orderBy("first")
+    starts = F.when(F.col("first") - F.lag("last").over(in_time) <= length, 0).otherwise(1)
+    numbered = slots.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_time))
+    sessions = numbered.groupBy("distinct_id", "session").agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"), F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("events").alias("events"), F.sum("ai_events").alias("ai_events"))
+    orgs = users.groupBy(F.col("id").alias("distinct_id")).agg(F.min("organization_id").alias("org_id"))
+    return sessions.join(orgs, "distinct_id", "left").select("distinct_id", "session_start", "session_end", "org_id", "events", "ai_events")

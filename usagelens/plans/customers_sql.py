@@ -5,7 +5,7 @@ As in ``duckdb_sql``, each constant states one job at its default parameters.
 
 from __future__ import annotations
 
-from usagelens.plans.duckdb_sql import DAILY_CTE, READINESS_CTE, RESOLVED_CTE, _readiness_cte
+from usagelens.plans.duckdb_sql import DAILY_CTE, READINESS_CTE, RESOLVED_CTE, STAGED_CTE, _readiness_cte
 
 _CHURN_CTE = """
 outcomes AS (SELECT a.organization_id__c AS org_id, r.churned_on
@@ -67,3 +67,29 @@ SELECT org_id, COUNT(*) AS users, CAST(ANY_VALUE(events) AS BIGINT) AS events,
        CAST((20000 * MAX(n) + ANY_VALUE(events)) // (2 * ANY_VALUE(events)) AS DOUBLE) / 10000 AS top_user_share,
        MIN(place) FILTER (2 * so_far >= events) AS users_for_half
 FROM placed GROUP BY org_id"""
+
+USAGE_SHIFT_MONITOR_SQL = "WITH" + DAILY_CTE + """,
+weekly AS (SELECT org_id, date_diff('day', activity_date, DATE '2024-12-31') // 7 AS week, SUM(total_event_count) AS n,
+                  MAX(current_arr) AS arr
+           FROM daily WHERE activity_date BETWEEN DATE '2024-10-02' AND DATE '2024-12-31' GROUP BY 1, 2),
+filled AS (SELECT o.org_id, w.week, COALESCE(k.n, 0) AS n, o.arr
+           FROM (SELECT org_id, MAX(arr) AS arr FROM weekly GROUP BY org_id) o CROSS JOIN range(13) w(week)
+           LEFT JOIN weekly k ON k.org_id = o.org_id AND k.week = w.week),
+ranges AS (SELECT org_id, MAX(n) FILTER (week = 0) AS latest, MIN(n) FILTER (week > 0) AS low,
+                  MEDIAN(n) FILTER (week > 0) AS median, MAX(n) FILTER (week > 0) AS high, MAX(arr) AS arr
+           FROM filled GROUP BY org_id)
+SELECT org_id, CAST(latest AS BIGINT) AS latest_events, CAST(low AS BIGINT) AS lowest_events,
+       CAST(median AS DOUBLE) AS median_events, CAST(high AS BIGINT) AS highest_events,
+       CASE WHEN latest < low THEN 'drop' WHEN latest > high THEN 'rise' ELSE 'steady' END AS shift, arr AS current_arr
+FROM ranges"""
+
+USER_SESSIONS_SQL = "WITH" + STAGED_CTE + """,
+people AS (SELECT distinct_id, timezone('UTC', "timestamp") AS moment, event_category = 'AI Features' AS is_ai
+           FROM staged WHERE event_source = 'user_level' AND distinct_id IS NOT NULL AND "timestamp" IS NOT NULL),
+marked AS (SELECT *, COALESCE(moment - LAG(moment) OVER (PARTITION BY distinct_id ORDER BY moment) > INTERVAL 30 MINUTE, true) AS starts
+           FROM people),
+numbered AS (SELECT *, SUM(CAST(starts AS INTEGER)) OVER (PARTITION BY distinct_id ORDER BY moment) AS session FROM marked)
+SELECT n.distinct_id, MIN(moment) AS session_start, MAX(moment) AS session_end, ANY_VALUE(u.org_id) AS org_id,
+       COUNT(*) AS events, COUNT(*) FILTER (is_ai) AS ai_events
+FROM numbered n LEFT JOIN (SELECT id, MIN(organization_id) AS org_id FROM app_users GROUP BY id) u ON u.id = n.distinct_id
+GROUP BY n.distinct_id, session"""

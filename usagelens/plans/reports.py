@@ -375,3 +375,14 @@ def rolling_active_users(spark: SparkSession, location: str, as_of: Day = DEFAUL
     if not summaries.store.commits():
         summaries.add(Marts(spark, location).resolved)
     return active_users.rolling_active_users(summaries.read(), as_of)
+
+
+def usage_shift_monitor(spark: SparkSession, location: str, as_of: Day = DEFAULT_AS_OF) -> DataFrame:
+    """Sudden drops and rises of each organization's latest week against its previous twelve."""
+    return reports.usage_shifts(Marts(spark, location).daily, as_of)
+
+
+def user_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """How often and how long people work in the product, and whether they use AI there."""
+    marts = Marts(spark, location)
+    return reports.user_sessions(marts.staged, marts.sources.users)
