@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import compress
+from operator import not_
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -61,13 +63,15 @@ class UnitEncoder:
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text. Beyond ``MAX_KNOWN`` units the store starts anew."""
         split = [None if OTHER_SPACE.search(text) else UNIT.findall(text) for text in texts]
-        used = {unit for units in split if units for unit in units}
-        if len(self.known) + len(used.difference(self.known)) > MAX_KNOWN:
+        found = [units and list(map(self.known.get, units)) for units in split]
+        # Units without ids, as some tokenizers drop white space, are learned again.
+        new = set().union(*(compress(units, map(not_, ids)) for units, ids in zip(split, found) if units))
+        if len(self.known) + len(new) > MAX_KNOWN:
             self.known.clear()
-        self._learn(used.difference(self.known))
-        whole = self._encode_whole([text for text, units in zip(texts, split) if units is None])
-        lookup = self.known.__getitem__
-        return [next(whole) if units is None else b"".join(map(lookup, units)) for units in split]
+        self._learn(new)
+        whole, known = self._encode_whole([text for text, units in zip(texts, split) if units is None]), self.known
+        return [next(whole) if units is None else b"".join([i or known[unit] for unit, i in zip(units, ids or ())])
+                for units, ids in zip(split, found)]
 
 
 def encoder(path: str) -> UnitEncoder:
