@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 
+from usagelens.operators.activity import daily_usage
 from usagelens.plans import history, models, reports
+from usagelens.plans.warehouse import RESOLVED_SCHEMA
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "PythonUDF")
@@ -71,3 +74,13 @@ def test_trailing_window_prunes_the_written_mart(spark, location):
     scores = reference_readiness(table.read(), marts.sources.users, marts.sources.accounts, "2025-01-01")
     plan = _plan(scores)
     assert "PartitionFilters: [isnotnull(activity_date" in plan and "2024-10-03" in plan
+
+
+def test_daily_usage_shuffles_folded_rows_twice(spark):
+    rows = [("o1", None, actor, event, category, 0)
+            for actor, event, category in [("u1", "a", "Other"), ("u1", "a", "Other"), ("u1", "b", "Other"),
+                                           ("u2", "b", "Other"), (None, "b", "Other"), ("u2", None, "Other")]]
+    usage = daily_usage(spark.createDataFrame(rows, RESOLVED_SCHEMA))
+    assert len(re.findall("Exchange (?:hash|range)partitioning", _plan(usage))) == 2
+    found = usage.select("total_event_count", "unique_user_count", "distinct_event_types", "top_event_type", "top_event_count")
+    assert [tuple(r) for r in found.collect()] == [(6, 2, 2, "b", 3)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
@@ -86,6 +87,21 @@ def test_a_stopped_run_goes_on(spark, monkeypatch, stop):
     assert len(again.daily_days.commits()) == commits == 2
 
 
+def test_versions_are_shuffled_once_on_their_way_to_their_days(spark, monkeypatch):
+    warehouse, tables = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-")), sources(spark, events=EVENTS)
+    write, shuffles = warehouse.versions.write_days, []
+
+    def record(rows, *args, cluster_by, **kwargs):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(len(re.findall("Exchange (?:hash|range)partitioning", plan)) + bool(cluster_by))
+        return write(rows, *args, cluster_by=cluster_by, **kwargs)
+
+    monkeypatch.setattr(warehouse.versions, "write_days", record)
+    for day in (FIRST, SECOND):
+        warehouse.absorb(tables.events.where(F.col("_airbyte_extracted_at") < F.lit(day + dt.timedelta(1))), str(day), None)
+    assert shuffles == [1, 1]
+
+
 def test_changed_directories_reach_old_days(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
     warehouse.run(sources(spark, events=EVENTS), FIRST)
