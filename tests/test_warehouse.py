@@ -102,6 +102,20 @@ def test_versions_are_shuffled_once_on_their_way_to_their_days(spark, monkeypatc
     assert shuffles == [1, 1]
 
 
+def test_lookup_of_few_ids_does_not_shuffle_the_whole_index(spark):
+    warehouse, tables = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-")), sources(spark, events=EVENTS)
+    warehouse.absorb(tables.events, "first", None)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = warehouse.index.find(spark.createDataFrame([("e1",), ("unknown",)], "uuid string"), [c.run for c in warehouse.versions.commits()])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert [r.uuid for r in found.collect()] == ["e1"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
+
+
 def test_changed_directories_reach_old_days(spark):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
     warehouse.run(sources(spark, events=EVENTS), FIRST)
