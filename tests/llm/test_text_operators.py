@@ -248,6 +248,35 @@ def test_unit_probabilities_sum_to_one():
         assert np.isclose((10 ** logs).sum(), 1, atol=1e-4)
 
 
+def test_noise_drawn_many_times_is_worked_out_once(monkeypatch):
+    draw, steps = np.random.default_rng(1), []
+    network = language_model.Network(1e6 / np.arange(1, 901) ** 2)
+    monkeypatch.setattr(network, "_step", lambda rows, gradients: steps.append(rows))
+    network.learn(draw.integers(0, 900, (3, 500), dtype=np.int32), draw)
+    noise = len(steps[0]) - 4 * 500
+    assert 2 <= noise < language_model.N_NOISE
+
+
+def test_a_step_adds_up_the_gradients_of_equal_rows():
+    draw = np.random.default_rng(2)
+    network = language_model.Network(draw.integers(1, 90, 50))
+    rows, gradients = draw.integers(0, 40, 300), draw.normal(size=(300, language_model.WIDTH + 1)).astype(np.float32)
+    sums, before, squares = np.zeros_like(network.weights), network.weights.copy(), network.squares.copy()
+    np.add.at(sums, rows, gradients)
+    squares += (sums ** 2).mean(axis=1)
+    network._step(rows, gradients)
+    assert np.allclose(network.squares, squares, rtol=1e-3)
+    assert np.allclose(network.weights, before - language_model.RATE * sums / np.sqrt(squares)[:, None], atol=1e-4)
+
+
+def test_units_score_the_same_alone_and_together():
+    draw = np.random.default_rng(3)
+    network, tokens = language_model.Network(draw.integers(1, 90, 263)), draw.integers(0, 263, (3, 700), dtype=np.int32)
+    network.learn(tokens, draw)
+    together = network.log_probabilities(tokens)
+    assert np.allclose(together, [network.log_probabilities(tokens[:, [i]])[0] for i in range(700)], atol=1e-4)
+
+
 def test_main_text_leaves_out_the_rest():
     page = """<title>t</title><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies, is that fine?</div>
       <article><h1>A bridge &amp; a river</h1><p>The old   bridge was built of stone<b> long<p>Short.<script>if (a < b) {}</script></article>

@@ -39,6 +39,8 @@ FREQUENT_WORDS = 1 << 18
 LEAST_COUNT = 5  # of a word in the vocabulary
 WIDTH = 32
 BATCH = 1024
+SORTED = 1 << 17  # units sorted by group and scored together
+IN_CACHE = 256  # contexts whose scores fit the processor's cache
 N_NOISE = 128
 RATE = 0.1
 ROUNDS = 4
@@ -117,7 +119,8 @@ class Network:
         self.squares = np.full(len(self.weights), 1e-2, np.float32)
 
     def predicted(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
-        found = self.weights[two] + self.weights[self.n_units + one]
+        found = self.weights.take(two, 0)
+        found += self.weights.take(self.n_units + one, 0)
         found[:, -1] = 1
         return found
 
@@ -125,52 +128,70 @@ class Network:
         """One pass over columns of ``with_contexts``, in random order."""
         order = rng.permutation(tokens.shape[1])
         for at in range(0, len(order), BATCH):
-            two, one, now = tokens[:, order[at:at + BATCH]]
+            two, one, now = tokens.take(order[at:at + BATCH], 1)
             predicted = self.predicted(two, one)
             back, rows, gradients = np.zeros_like(predicted), [two, self.n_units + one], []
             # Observed units, and then groups, are told from noise drawn by frequency.
             for observed, first, log_share, up_to in zip(
                     (now, now // self.group_size), (2 * self.n_units, 3 * self.n_units), self.log_shares, self.noise_up_to):
-                noise = np.minimum(np.searchsorted(up_to, rng.random(N_NOISE), "right"), len(up_to) - 1)
-                own, others = self.weights[first + observed], self.weights[first + noise]
+                drawn = np.minimum(np.searchsorted(up_to, rng.random(N_NOISE), "right"), len(up_to) - 1)
+                noise, times = np.unique(drawn, return_counts=True)  # frequent ones are drawn many times
+                own, others = self.weights.take(first + observed, 0), self.weights.take(first + noise, 0)
                 log_noise = np.float32(np.log(N_NOISE)) + log_share
-                missed = -1 / (1 + np.exp(np.einsum("bd,bd->b", predicted, own) - log_noise[observed]))[:, None]
-                taken = 1 / (1 + np.exp(log_noise[noise] - predicted @ others.T))
-                back += missed * own + taken @ others
+                missed = -1 / (1 + np.exp(np.einsum("bd,bd->b", predicted, own) - log_noise.take(observed)))[:, None]
+                # The logistic function is (1 + tanh(x / 2)) / 2; the last place of ``predicted``, a 1, takes in the noise's share.
+                odds = others / 2
+                odds[:, -1] -= log_noise.take(noise) / 2
+                taken = predicted @ odds.T
+                np.tanh(taken, out=taken)
+                taken += 1
+                taken *= (times / 2).astype(np.float32)
+                own *= missed
+                back += own
+                back += taken @ others
                 rows += [first + observed, first + noise]
                 gradients += [missed * predicted, taken.T @ predicted]
             back[:, -1] = 0
             self._step(np.concatenate(rows), np.concatenate([back, back, *gradients]))
 
     def _step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
+        order = np.argsort(rows)
         rows = rows[order]
-        starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        rows, gradients = rows[starts], np.add.reduceat(gradients[order], starts)
-        self.squares[rows] += (gradients ** 2).mean(axis=1)
-        self.weights[rows] -= RATE * gradients / np.sqrt(self.squares[rows])[:, None]
+        ends = np.flatnonzero(np.append(rows[1:] != rows[:-1], True))
+        # Differences of running sums are the sums of equal rows, and much faster than ``reduceat`` for short runs.
+        rows, sums = rows[ends], np.cumsum(gradients.take(order, 0), axis=0).take(ends, 0)
+        gradients = np.diff(sums, axis=0, prepend=np.float32(0))
+        squares = self.squares[rows] + np.einsum("bd,bd->b", gradients, gradients) / np.float32(WIDTH + 1)
+        self.squares[rows] = squares
+        gradients *= (RATE / np.sqrt(squares))[:, None]
+        self.weights[rows] = self.weights.take(rows, 0) - gradients
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """Log10 probability of each unit after the two before it."""
         found = np.zeros(tokens.shape[1])
         units, groups = self.weights[2 * self.n_units:3 * self.n_units], self.weights[3 * self.n_units:]
-        for at in range(0, len(found), 16 * BATCH):
-            two, one, now = tokens[:, at:at + 16 * BATCH]
-            group, part = now // self.group_size, found[at:at + 16 * BATCH]
-            order = np.argsort(group, kind="stable")
-            predicted, edges = self.predicted(two, one)[order], np.append(0, np.cumsum(np.bincount(group, minlength=len(groups))))
-            logs = _normalised(predicted @ groups.T, group[order])
+        for at in range(0, len(found), SORTED):
+            order = np.argsort(tokens[2, at:at + SORTED])
+            two, one, now = tokens[:, at:at + SORTED].take(order, 1)
+            predicted, group = self.predicted(two, one), now // self.group_size
+            logs = _normalised(groups, predicted, group)
+            edges = np.searchsorted(group, np.arange(len(groups) + 1))
             for g in np.flatnonzero(np.diff(edges)):
                 inside, first = slice(edges[g], edges[g + 1]), g * self.group_size
-                logs[inside] += _normalised(predicted[inside] @ units[first:first + self.group_size].T, now[order[inside]] - first)
-            part[order] = logs / np.log(10)
+                logs[inside] += _normalised(units[first:first + self.group_size], predicted[inside], now[inside] - first)
+            found[at + order] = logs / np.log(10)
         return found
 
 
-def _normalised(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log probability of the chosen column in each row."""
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores[np.arange(len(scores)), chosen] - np.log(np.exp(scores).sum(axis=1))
+def _normalised(weights: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log probability of the chosen row of ``weights`` after each row of ``predicted``."""
+    found = np.einsum("bd,bd->b", predicted, weights.take(chosen, 0))
+    for at in range(0, len(found), IN_CACHE):
+        scores = weights @ predicted[at:at + IN_CACHE].T
+        most = scores.max(axis=0)
+        scores -= most
+        found[at:at + IN_CACHE] -= most + np.log(np.exp(scores, out=scores).sum(axis=0))
+    return found
 
 
 def train(texts: DataFrame, counts: np.ndarray) -> Network:
